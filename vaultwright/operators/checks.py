@@ -32,7 +32,32 @@ def check_unique(df: DataFrame, table: str, keys: tuple) -> DataFrame:
 
 
 def check_unique_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT) -> DataFrame:
-    return union_all(*[check_unique(tables[t], t, keys) for t, keys in spec.unique_keys])
+    """All declared keys checked in one aggregation.
+
+    Each key's values are encoded as one JSON text (unambiguous across
+    composite keys), the eleven projections are stacked, and a single
+    shuffle counts rows per (table, key columns, key value). Keys that hold
+    appear with zero counts.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    stacked = []
+    for t, keys in spec.unique_keys:
+        not_null = F.lit(True)
+        for k in keys:
+            not_null = not_null & F.col(k).isNotNull()
+        stacked.append(tables[t].where(not_null).select(
+            F.lit(t).alias("table_name"), F.lit(",".join(keys)).alias("key_columns"),
+            F.to_json(F.struct(*keys)).alias("_key")))
+    dup = (union_all(*stacked).groupBy("table_name", "key_columns", "_key")
+           .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+           .groupBy("table_name", "key_columns")
+           .agg(F.count(F.lit(1)).alias("duplicate_keys"), F.sum(F.col("_n") - 1).alias("excess_rows")))
+    declared = spark.createDataFrame([(t, ",".join(k)) for t, k in spec.unique_keys],
+                                     "table_name string, key_columns string")
+    return declared.join(dup, ["table_name", "key_columns"], "left").select(
+        "table_name", "key_columns",
+        F.coalesce("duplicate_keys", F.lit(0)).cast("bigint").alias("duplicate_keys"),
+        F.coalesce("excess_rows", F.lit(0)).cast("bigint").alias("excess_rows"))
 
 
 def _stack(df: DataFrame, table: str, values: dict, value_name: str, extra: dict | None = None) -> DataFrame:

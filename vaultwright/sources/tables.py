@@ -48,8 +48,10 @@ class TableStore:
         return path_exists(self.spark, self.path(name))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
-        return conform(df, schema) if schema is not None else df
+        """Read a table; with a schema, only its columns, in its order and types."""
+        if schema is not None:
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name))
 
     def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
         if self.exists(name):
