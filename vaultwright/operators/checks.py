@@ -76,10 +76,9 @@ def check_not_null(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
 
 
 def check_required_values(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT) -> DataFrame:
-    per_table: dict[str, list[str]] = {}
-    for t, c in spec.required:
-        per_table.setdefault(t, []).append(c)
-    return union_all(*[check_not_null(tables[t], t, cols) for t, cols in per_table.items()])
+    """NULL counts of every required column (one row each, also when zero)."""
+    report = column_report(tables, spec).where(F.col("check") == "not_null")
+    return report.select("table_name", "column_name", F.col("violations").alias("null_count"))
 
 
 def check_foreign_key(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
@@ -89,15 +88,29 @@ def check_foreign_key(child: DataFrame, child_col: str, parent: DataFrame, paren
 
 
 def check_foreign_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT) -> DataFrame:
-    rows = []
-    for fk in spec.foreign_keys:
-        orphans = check_foreign_key(tables[fk.child_table], fk.child_column,
-                                    tables[fk.parent_table], fk.parent_column)
-        rows.append(orphans.agg(F.lit(fk.child_table).alias("child_table"),
-                                F.lit(fk.child_column).alias("child_column"),
-                                F.lit(fk.parent_table).alias("parent_table"),
-                                F.count(F.lit(1)).alias("orphan_rows")))
-    return union_all(*rows)
+    """All references checked in one anti join.
+
+    Child values are tagged with their parent table, parent keys likewise,
+    and one join on (parent table, key) finds every orphan; references that
+    hold report zero.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    children = union_all(*[
+        tables[fk.child_table].where(F.col(fk.child_column).isNotNull()).select(
+            F.lit(fk.child_table).alias("child_table"), F.lit(fk.child_column).alias("child_column"),
+            F.lit(fk.parent_table).alias("parent_table"), F.col(fk.child_column).cast("string").alias("_key"))
+        for fk in spec.foreign_keys])
+    parent_keys = {(fk.parent_table, fk.parent_column) for fk in spec.foreign_keys}
+    parents = union_all(*[
+        tables[t].select(F.lit(t).alias("parent_table"), F.col(c).cast("string").alias("_key"))
+        for t, c in sorted(parent_keys)])
+    orphans = (children.join(parents, ["parent_table", "_key"], "left_anti")
+               .groupBy("child_table", "child_column").agg(F.count(F.lit(1)).alias("orphan_rows")))
+    declared = spark.createDataFrame([(fk.child_table, fk.child_column, fk.parent_table) for fk in spec.foreign_keys],
+                                     "child_table string, child_column string, parent_table string")
+    return declared.join(orphans, ["child_table", "child_column"], "left").select(
+        "child_table", "child_column", "parent_table",
+        F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"))
 
 
 def too_long(c, n: int):
@@ -114,26 +127,58 @@ def check_max_length(df: DataFrame, table: str, limits: dict[str, int]) -> DataF
 
 
 def check_max_lengths(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT) -> DataFrame:
-    per_table: dict[str, dict[str, int]] = {}
-    for t, c, n in spec.max_lengths:
-        per_table.setdefault(t, {})[c] = n
-    return union_all(*[check_max_length(tables[t], t, lim) for t, lim in per_table.items()])
+    """Over-long values of every limited column (one row each, also when zero)."""
+    report = column_report(tables, spec).where(F.col("check") == "max_length")
+    return report.select("table_name", "column_name", "max_length", "violations")
+
+
+def column_report(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT) -> DataFrame:
+    """NULL counts of required columns and over-long values of limited columns.
+
+    One aggregation per table serves both checks, so each table is scanned
+    once for them. Columns: (check, table_name, column_name, max_length, violations).
+    """
+    parts = []
+    for t in spec.load_order:
+        required = [c for tt, c in spec.required if tt == t]
+        limits = [(c, n) for tt, c, n in spec.max_lengths if tt == t]
+        aggs = ([F.count_if(F.col(c).isNull()).alias(f"n__{c}") for c in required]
+                + [F.count_if(too_long(c, n)).alias(f"l__{c}") for c, n in limits])
+        if not aggs:
+            continue
+        row = tables[t].agg(*aggs)
+        structs = ([F.struct(F.lit("not_null").alias("check"), F.lit(t).alias("table_name"),
+                             F.lit(c).alias("column_name"), F.lit(None).cast("int").alias("max_length"),
+                             F.col(f"n__{c}").cast("bigint").alias("violations")) for c in required]
+                   + [F.struct(F.lit("max_length").alias("check"), F.lit(t).alias("table_name"),
+                               F.lit(c).alias("column_name"), F.lit(n).cast("int").alias("max_length"),
+                               F.col(f"l__{c}").cast("bigint").alias("violations")) for c, n in limits])
+        parts.append(row.select(F.inline(F.array(*structs))))
+    return union_all(*parts)
+
+
+def check_report(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT) -> list[DataFrame]:
+    """The four checks as frames of (check, table_name, column_name, violations)."""
+    unique = check_unique_keys(tables, spec).select(
+        F.lit("unique").alias("check"), "table_name", F.col("key_columns").alias("column_name"),
+        F.col("excess_rows").alias("violations"))
+    columns = column_report(tables, spec).select("check", "table_name", "column_name", "violations")
+    fks = check_foreign_keys(tables, spec).select(
+        F.lit("foreign_key").alias("check"), F.col("child_table").alias("table_name"),
+        F.concat("child_column", F.lit(" -> "), "parent_table").alias("column_name"),
+        F.col("orphan_rows").alias("violations"))
+    return [unique, columns, fks]
 
 
 def violations(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT) -> list[str]:
-    """Run all four checks and describe every violated constraint.
+    """Describe every violated constraint; empty when all hold.
 
-    Each check returns one row per declared constraint (a few dozen rows in
-    all), so collecting the results is bounded by the vault's declaration,
-    not by the data.
+    The reports have one row per declared constraint (a few dozen in all),
+    so collecting them is bounded by the vault's declaration, not by the
+    data. The independent check jobs are submitted concurrently.
     """
-    found: list[str] = []
-    for r in check_unique_keys(tables, spec).where("excess_rows > 0").collect():
-        found.append(f"duplicate key {r.table_name}({r.key_columns}): {r.excess_rows} extra rows")
-    for r in check_required_values(tables, spec).where("null_count > 0").collect():
-        found.append(f"NULL in {r.table_name}.{r.column_name}: {r.null_count} rows")
-    for r in check_foreign_keys(tables, spec).where("orphan_rows > 0").collect():
-        found.append(f"orphan {r.child_table}.{r.child_column} -> {r.parent_table}: {r.orphan_rows} rows")
-    for r in check_max_lengths(tables, spec).where("violations > 0").collect():
-        found.append(f"too long {r.table_name}.{r.column_name} > {r.max_length}: {r.violations} values")
-    return found
+    from vaultwright.session import run_concurrently
+
+    reports = check_report(tables, spec)
+    results = run_concurrently([lambda r=r: r.where(F.col("violations") > 0).collect() for r in reports])
+    return [f"{row.check} {row.table_name}.{row.column_name}: {row.violations}" for rows in results for row in rows]

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultwright import schemas
 from vaultwright.operators.checks import IntegrityError, violations
 from vaultwright.operators.vault import CHECKED_DELTA_BUILDERS
-from vaultwright.session import work_dir
+from vaultwright.operators.vault_reads import vault_row_counts
+from vaultwright.session import run_concurrently, work_dir
 from vaultwright.sources.tables import TableStore, Warehouse
 
 DEFAULT_RECORD_SOURCE = "character_api"
@@ -65,13 +66,16 @@ def compute_deltas(stg: DataFrame, stored: dict[str, DataFrame], load_ts, record
 def materialize_deltas(spark: SparkSession, deltas: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write every delta under ``folder`` and read it back, cutting its lineage."""
     out = TableStore(spark, folder)
-    for t, df in deltas.items():
-        out.overwrite(df, t)
+    run_concurrently([lambda t=t, df=df: out.overwrite(df, t) for t, df in deltas.items()])
     return {t: out.read(t, schemas.VAULT[t]) for t in deltas}
 
 
-def prepare_load(stg: DataFrame, stored: dict[str, DataFrame], load_ts, record_source: str) -> dict[str, DataFrame]:
-    """Materialised deltas, after checking stored plus new rows. Raises IntegrityError."""
+def prepare_load(stg: DataFrame, stored: dict[str, DataFrame], load_ts, record_source: str,
+                 empty_target: bool = False) -> dict[str, DataFrame]:
+    """Materialised deltas, after checking stored plus new rows. Raises IntegrityError.
+
+    ``empty_target`` says the stored tables are empty, so the deltas alone are checked.
+    """
     spark = stg.sparkSession
     narrow = stg.select(*LOAD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -79,15 +83,36 @@ def prepare_load(stg: DataFrame, stored: dict[str, DataFrame], load_ts, record_s
                                     work_dir(spark, "vault-deltas"))
     finally:
         narrow.unpersist()
-    combined = {t: stored[t].unionByName(deltas[t]) for t in schemas.VAULT_TABLES}
+    combined = deltas if empty_target else {t: stored[t].unionByName(deltas[t]) for t in schemas.VAULT_TABLES}
     problems = violations(combined)
     if problems:
         raise IntegrityError("vault load refused: " + "; ".join(problems))
     return deltas
 
 
-def _count(df: DataFrame) -> int:
-    return df.count()
+def table_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of the eight tables, in one job."""
+    return {r.table_name: r.row_count for r in vault_row_counts(tables).collect()}
+
+
+HUB_TABLES = ("hub_character", "hub_location", "hub_species")
+
+
+def append_in_order(warehouse: Warehouse, deltas: dict[str, DataFrame], replace: bool = False) -> None:
+    """Write hubs first, then satellites and links; tables within a tier in parallel.
+
+    With ``replace`` each table is dropped and recreated, holding only its delta.
+    """
+    def write(t: str) -> None:
+        if replace:
+            warehouse.vault.overwrite(deltas[t], t)
+        else:
+            warehouse.vault.append(deltas[t], t)
+
+    hubs = [t for t in HUB_TABLES if t in deltas]
+    rest = [t for t in schemas.VAULT_TABLES if t in deltas and t not in HUB_TABLES]
+    for tier in (hubs, rest):
+        run_concurrently([lambda t=t: write(t) for t in tier])
 
 
 def incremental_load(stg: DataFrame, warehouse: Warehouse, load_ts=None,
@@ -96,12 +121,9 @@ def incremental_load(stg: DataFrame, warehouse: Warehouse, load_ts=None,
     load_ts = load_ts or current_load_ts()
     stored = stored_tables(warehouse.vault)
     deltas = prepare_load(stg, stored, load_ts, record_source)
-    added = {}
-    for t in schemas.VAULT_TABLES:
-        added[t] = _count(deltas[t])
-        if added[t] or not warehouse.vault.exists(t):
-            warehouse.vault.append(deltas[t], t)
-    counts = {t: _count(warehouse.vault.read(t)) for t in schemas.VAULT_TABLES}
+    added = table_counts(deltas)
+    append_in_order(warehouse, {t: d for t, d in deltas.items() if added[t] or not warehouse.vault.exists(t)})
+    counts = table_counts(stored_tables(warehouse.vault))
     return LoadResult(added, counts)
 
 
@@ -115,12 +137,10 @@ def full_reload(stg: DataFrame, warehouse: Warehouse, load_ts=None,
     load_ts = load_ts or current_load_ts()
     spark = stg.sparkSession
     warehouse.create_namespaces()
-    deltas = prepare_load(stg, empty_tables(spark), load_ts, record_source)
-    for t in schemas.VAULT_TABLES:
-        warehouse.vault.create_empty(t, schemas.VAULT[t])
-        warehouse.vault.append(deltas[t], t)
-    counts = {t: _count(warehouse.vault.read(t)) for t in schemas.VAULT_TABLES}
-    return LoadResult({t: counts[t] for t in counts}, counts)
+    deltas = prepare_load(stg, empty_tables(spark), load_ts, record_source, empty_target=True)
+    append_in_order(warehouse, deltas, replace=True)
+    counts = table_counts(stored_tables(warehouse.vault))
+    return LoadResult(dict(counts), counts)
 
 
 def resume_load(stg: DataFrame, warehouse: Warehouse, load_ts=None,

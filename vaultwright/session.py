@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -68,6 +69,18 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def run_concurrently(actions, max_workers: int = 8) -> list:
+    """Run independent Spark actions from parallel driver threads; results in order.
+
+    Small jobs then share the cluster instead of queueing behind each other.
+    """
+    actions = list(actions)
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        return list(pool.map(lambda a: a(), actions))
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so plain Python can open a local path."""
     if path.startswith("file://"):
@@ -77,4 +90,4 @@ def local_path(path: str) -> str:
     return path
 
 
-__all__ = ["RECOMMENDED_CONF", "build_session", "checkpoint_root", "work_dir", "local_path"]
+__all__ = ["RECOMMENDED_CONF", "build_session", "checkpoint_root", "work_dir", "local_path", "run_concurrently"]
