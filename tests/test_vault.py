@@ -153,7 +153,7 @@ def test_null_record_source_and_orphans_are_caught(spark):
     stg = edge_staging(spark)
     deltas = vault_load.compute_deltas(stg, vault_load.empty_tables(spark), T0, None)
     problems = checks.violations(deltas)
-    assert any("NULL in hub_character.record_source" in p for p in problems)
+    assert any(p.startswith("not_null hub_character.record_source") for p in problems)
     good = vault_load.compute_deltas(stg, vault_load.empty_tables(spark), T0, SOURCE)
     good["hub_location"] = good["hub_location"].where("location_business_key <> 'Terra'")
     fk = {(r.child_table, r.child_column): r.orphan_rows for r in checks.check_foreign_keys(good).collect()}

@@ -87,9 +87,22 @@ def staging_hash_keys(stg: DataFrame) -> DataFrame:
     )
 
 
+def smallest_per_key(df: DataFrame, key: str, value: str) -> DataFrame:
+    """One row per ``key`` with its smallest ``value``.
+
+    String ``min`` is a sort-based aggregate, so the (key, value) pairs are
+    first deduplicated by a hash aggregate, which collapses hot keys map-side;
+    only the distinct pairs reach the sort.
+    """
+    return df.select(key, value).distinct().groupBy(key).agg(F.min(value).alias(value))
+
+
 def _hub_delta(candidates: DataFrame, stored: DataFrame, hash_col: str, key_col: str,
                load_ts, record_source: str, table: str) -> DataFrame:
-    one_per_hash = candidates.groupBy(hash_col).agg(F.min(key_col).alias(key_col))
+    if dict(candidates.dtypes)[key_col] == "string":
+        one_per_hash = smallest_per_key(candidates, hash_col, key_col)
+    else:
+        one_per_hash = candidates.groupBy(hash_col).agg(F.min(key_col).alias(key_col))
     new = insert_if_absent(one_per_hash, stored, hash_col)
     return conform(with_audit(new, load_ts, record_source), schemas.VAULT[table])
 
@@ -153,7 +166,8 @@ def location_details(stg: DataFrame) -> DataFrame:
         "o": {"location_name": normalize_key("origin_name"), "location_url": blank_to_null("origin_url")},
         "c": {"location_name": normalize_key("location_name"), "location_url": blank_to_null("location_url")},
     })
-    return pairs.groupBy("location_name").agg(F.max("location_url").alias("location_url"))
+    # Deduplicate (name, url) by hashing first; only distinct pairs reach the sort-based max.
+    return pairs.distinct().groupBy("location_name").agg(F.max("location_url").alias("location_url"))
 
 
 def satellite_location_delta(stg: DataFrame, stored: DataFrame, load_ts, record_source: str,
@@ -181,8 +195,8 @@ def _link_delta(stg: DataFrame, stored: DataFrame, load_ts, record_source: str,
         link_hash_key(link, "id", key).alias(link_col),
         character_hash_key("id").alias("character_hash_key"),
         hub_hash_key(other_hub, key).alias(other_col))
-    one_per_link = rows.groupBy(link_col).agg(F.min("character_hash_key").alias("character_hash_key"),
-                                              F.min(other_col).alias(other_col))
+    # The link hash determines both hub hashes, so distinct rows are one per link.
+    one_per_link = rows.distinct()
     new = insert_if_absent(one_per_link, stored, link_col)
     return conform(with_audit(new, load_ts, record_source), schemas.VAULT[table])
 

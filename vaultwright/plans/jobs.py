@@ -75,7 +75,15 @@ def character_migration(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_locations(spark: SparkSession, root: str) -> DataFrame:
-    return _stored_mart(spark, root, "top_locations")
+    """Ranks the population computed once (kept for the two rank joins), then stores the mart."""
+    from pyspark import StorageLevel
+
+    wh = run_warehouse(spark, "top_locations")
+    population = marts.location_population(staging(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return wh.marts.materialize(marts.top_locations(None, population), "top_locations")
+    finally:
+        population.unpersist()
 
 
 def data_quality(spark: SparkSession, root: str) -> DataFrame:
