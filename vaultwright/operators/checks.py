@@ -34,10 +34,10 @@ def check_unique(df: DataFrame, table: str, keys: tuple) -> DataFrame:
 def check_unique_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT) -> DataFrame:
     """All declared keys checked in one aggregation.
 
-    Each key's values are encoded as one JSON text (unambiguous across
-    composite keys), the eleven projections are stacked, and a single
-    shuffle counts rows per (table, key columns, key value). Keys that hold
-    appear with zero counts.
+    Each key's values are joined into one text with a control character
+    (U+0001, which hex hash keys, timestamps and integers never contain), the
+    eleven projections are stacked, and a single shuffle counts rows per
+    (table, key columns, key value). Keys that hold appear with zero counts.
     """
     spark = next(iter(tables.values())).sparkSession
     stacked = []
@@ -47,7 +47,7 @@ def check_unique_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_
             not_null = not_null & F.col(k).isNotNull()
         stacked.append(tables[t].where(not_null).select(
             F.lit(t).alias("table_name"), F.lit(",".join(keys)).alias("key_columns"),
-            F.to_json(F.struct(*keys)).alias("_key")))
+            F.concat_ws("\u0001", *[F.col(k).cast("string") for k in keys]).alias("_key")))
     dup = (union_all(*stacked).groupBy("table_name", "key_columns", "_key")
            .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
            .groupBy("table_name", "key_columns")

@@ -69,3 +69,75 @@ def explode_roles(df: DataFrame, roles: dict[str, dict[str, Column]]) -> DataFra
     structs = [F.struct(F.lit(role).alias("role"), *[c.alias(n) for n, c in cols.items()])
                for role, cols in roles.items()]
     return df.select(F.inline(F.array(*structs)))
+
+
+class MissingColumnError(KeyError):
+    """A required input column is absent."""
+
+
+def select_columns(df: DataFrame, keep: list[str], rename: dict[str, str] | None = None,
+                   drop: list[str] | None = None) -> DataFrame:
+    """Keep ``keep`` in that order (renamed per ``rename``), minus ``drop``; a missing column raises."""
+    missing = [c for c in keep if c not in df.columns]
+    if missing:
+        raise MissingColumnError(f"missing columns: {missing}")
+    rename, drop = rename or {}, set(drop or ())
+    return df.select(*[F.col(c).alias(rename.get(c, c)) for c in keep if c not in drop])
+
+
+def flatten_struct(df: DataFrame, col: str, fields: list[str], drop: bool = True) -> DataFrame:
+    """Add ``<col>_<field>`` for each field (NULL when the struct or the field is NULL)."""
+    out = df.select("*", *[F.col(col).getField(f).alias(f"{col}_{f}") for f in fields])
+    return out.drop(col) if drop else out
+
+
+def filter_not_null(df: DataFrame, col: str) -> DataFrame:
+    """Rows with a business key."""
+    return df.where(F.col(col).isNotNull())
+
+
+def full_outer_merge(a: DataFrame, b: DataFrame, key: str, fill: dict[str, int] | None = None) -> DataFrame:
+    """Full join on ``key =`` (NULL keys never match), coalescing the key and filling absent columns."""
+    joined = a.alias("_a").join(b.alias("_b"), F.col(f"_a.{key}") == F.col(f"_b.{key}"), "full")
+    others = [c for c in a.columns if c != key] + [c for c in b.columns if c != key]
+    fill = fill or {}
+    cols = [F.coalesce(F.col(f"_a.{key}"), F.col(f"_b.{key}")).alias(key)]
+    for c in others:
+        side = "_a" if c in a.columns else "_b"
+        expr = F.col(f"{side}.{c}")
+        cols.append((F.coalesce(expr, F.lit(fill[c])) if c in fill else expr).alias(c))
+    return joined.select(*cols)
+
+
+def group_max(df: DataFrame, key: str, col: str) -> DataFrame:
+    """Greatest non-NULL value per key (NULL when there is none).
+
+    Distinct (key, value) pairs are formed by a hash aggregate first, so a
+    hot key collapses map-side before the sort-based ``max`` of strings.
+    """
+    return df.select(key, col).distinct().groupBy(key).agg(F.max(col).alias(col))
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Whole-row ``SELECT DISTINCT``."""
+    return df.distinct()
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast the named columns (ANSI: an out-of-range value fails instead of wrapping)."""
+    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
+
+
+def zero_fill_add(*cols) -> Column:
+    """Sum of counts, an absent (NULL) count taken as 0."""
+    total = F.lit(0)
+    for c in cols:
+        total = total + F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(0))
+    return total
+
+
+def left_join_chain(df: DataFrame, steps: list[tuple[DataFrame, str]]) -> DataFrame:
+    """Left-join ``df`` with each (frame, key) in turn, keeping every row of ``df``."""
+    for other, key in steps:
+        df = df.join(other, key, "left")
+    return df

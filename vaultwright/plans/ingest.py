@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vaultwright import schemas
-from vaultwright.sources.landed_pages import (
-    OK, chosen_pages, flatten_elements, page_elements, parse_pages, quarantine_rows, validate_pages,
-)
+from vaultwright.sources.landed_pages import flatten_elements, parse_with_choice, quarantine_rows, usable_elements
 from vaultwright.sources.tables import Warehouse, conform
 
 STAGING_TABLE = "staged_characters"
@@ -18,21 +16,28 @@ class EmptyExtractError(RuntimeError):
     """No record remains in the landed pages; staging is left as it was."""
 
 
-def write_quarantine(pages: DataFrame, warehouse: Warehouse, name: str = "api_pages") -> DataFrame:
+def write_quarantine(pages: DataFrame, warehouse: Warehouse, name: str = "api_pages",
+                     parsed: DataFrame | None = None) -> DataFrame:
     """Store every unusable landing with its reason and return the stored rows."""
-    return warehouse.quarantine.materialize(quarantine_rows(validate_pages(pages)), name)
+    parsed = parsed if parsed is not None else parse_with_choice(pages)
+    return warehouse.quarantine.materialize(quarantine_rows(parsed), name)
 
 
 def ingest_pages_to_staging(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Flatten the chosen landings into staging, replacing the table.
 
-    Malformed chosen pages are written to the quarantine area first. The
-    snapshot is refused (and staging left unchanged) when no record remains.
+    Bodies are decoded once and kept (memory, spilling to disk) for the
+    three steps: unusable landings go to the quarantine area, the snapshot
+    is refused (staging left unchanged) when no record remains, and
+    staging is replaced.
     """
-    write_quarantine(pages, warehouse)
-    parsed = parse_pages(chosen_pages(pages)).where(F.col("status") == OK)
-    elements = page_elements(parsed)
-    if elements.limit(1).count() == 0:
-        raise EmptyExtractError("no record in the landed pages; staging not replaced")
-    staging = conform(flatten_elements(elements, keep=()), schemas.STAGING)
-    return warehouse.staging.materialize(staging, STAGING_TABLE)
+    parsed = parse_with_choice(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_quarantine(pages, warehouse, parsed=parsed)
+        elements = usable_elements(pages, parsed)
+        if elements.limit(1).count() == 0:
+            raise EmptyExtractError("no record in the landed pages; staging not replaced")
+        staging = conform(flatten_elements(elements, keep=()), schemas.STAGING)
+        return warehouse.staging.materialize(staging, STAGING_TABLE)
+    finally:
+        parsed.unpersist()

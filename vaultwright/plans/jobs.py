@@ -173,9 +173,10 @@ def approx_episode_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def page_validation(spark: SparkSession, root: str) -> DataFrame:
     """Classify every landing; unusable ones are written to the quarantine area."""
-    p = pages(spark, root)
-    ingest.write_quarantine(p, run_warehouse(spark, "quarantine"))
-    return landed_pages.validate_pages(p).select("page_id", "status", "record_count", "chosen", "next_url")
+    wh = run_warehouse(spark, "quarantine")
+    report = wh.quarantine.materialize(landed_pages.validate_pages(pages(spark, root)), "page_validation")
+    wh.quarantine.materialize(landed_pages.quarantine_rows(report), "api_pages")
+    return report.select("page_id", "status", "record_count", "chosen", "next_url")
 
 
 def duplicate_page_landings(spark: SparkSession, root: str) -> DataFrame:

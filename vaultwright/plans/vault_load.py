@@ -127,6 +127,17 @@ def incremental_load(stg: DataFrame, warehouse: Warehouse, load_ts=None,
     return LoadResult(added, counts)
 
 
+def vault_init(warehouse: Warehouse, reset: bool = True) -> None:
+    """Create the namespaces if missing and, with ``reset``, recreate the eight vault tables empty.
+
+    Without ``reset`` only missing tables are created, so stored history stays.
+    """
+    warehouse.create_namespaces()
+    for t in schemas.VAULT_TABLES:
+        if reset or not warehouse.vault.exists(t):
+            warehouse.vault.create_empty(t, schemas.VAULT[t])
+
+
 def full_reload(stg: DataFrame, warehouse: Warehouse, load_ts=None,
                 record_source: str = DEFAULT_RECORD_SOURCE) -> LoadResult:
     """Reset the vault to eight empty typed tables and load staging into it.
