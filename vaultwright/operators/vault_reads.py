@@ -186,3 +186,18 @@ def staging_snapshot_diff(stg: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
             .otherwise(F.lit("changed")))
     return both.select(F.coalesce(F.col("id"), F.col("bk").cast("bigint")).alias("character_id"),
                        kind.alias("change_kind"))
+
+
+def character_status_transitions(t: dict[str, DataFrame]) -> DataFrame:
+    """How often a stored version changed a character's status, per (from, to) pair.
+
+    Consecutive versions of each hub character are compared in load-time
+    order (a window per character key, so no group spans characters); pairs
+    whose status differs, NULL-safe, are counted, NULL being a value.
+    """
+    w = Window.partitionBy(CHK).orderBy("load_timestamp")
+    v = _versions(t).select(CHK, F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"),
+                            F.row_number().over(w).alias("_n"))
+    changed = v.where((F.col("_n") > 1) & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+    return changed.groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("transitions"), F.count_distinct(CHK).alias("characters"))

@@ -318,6 +318,10 @@ def character_version_history(spark: SparkSession, root: str) -> DataFrame:
     return vault_reads.character_version_history(vault_tables(spark, root))
 
 
+def character_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return vault_reads.character_status_transitions(vault_tables(spark, root))
+
+
 def characters_with_several_locations(spark: SparkSession, root: str) -> DataFrame:
     return vault_reads.characters_with_several_locations(vault_tables(spark, root))
 
