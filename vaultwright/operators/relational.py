@@ -141,3 +141,21 @@ def left_join_chain(df: DataFrame, steps: list[tuple[DataFrame, str]]) -> DataFr
     for other, key in steps:
         df = df.join(other, key, "left")
     return df
+
+
+# Row limit for broadcasting a join side whose size was counted at run time.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def sized_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a count shows at most ``max_rows`` rows.
+
+    The frame is first checkpointed to the shared checkpoint folder, so the
+    count and the join read the same rows and its lineage is cut; above the
+    limit the join shuffles as usual.
+    """
+    from vaultwright.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    fixed = df.checkpoint(eager=True)
+    return F.broadcast(fixed) if fixed.count() <= max_rows else fixed

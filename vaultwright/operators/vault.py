@@ -24,7 +24,7 @@ from vaultwright import schemas
 from vaultwright.functions.keys import (
     blank_to_null, character_hash_key, fold_key, hashdiff, hub_hash_key, link_hash_key, normalize_key,
 )
-from vaultwright.operators.relational import explode_roles
+from vaultwright.operators.relational import explode_roles, sized_side
 from vaultwright.sources.tables import conform
 
 CHARACTER_ATTRIBUTES = ("name", "status", "gender", "type", "image", "url", "created", "episode")
@@ -154,7 +154,12 @@ def satellite_character_delta(stg: DataFrame, stored: DataFrame, load_ts, record
         hashdiff(*CHARACTER_ATTRIBUTES).alias("hashdiff"),
         F.col("name").alias("character_name"), "status", "gender", "type", "image",
         F.col("url").alias("character_url"), "created", "episode")
-    new = append_if_changed(rows, stored, "character_hash_key")
+    # The change test runs on the narrow (key, hashdiff) pairs; the wide
+    # attribute columns (episode lists can be long) are then picked up for the
+    # new pairs only, through a broadcast when they are few.
+    pairs = rows.select("character_hash_key", "hashdiff").distinct()
+    new_pairs = sized_side(append_if_changed(pairs, stored, "character_hash_key"))
+    new = rows.join(new_pairs, ["character_hash_key", "hashdiff"], "left_semi")
     if guard:
         new = guard_unique(new, ["character_hash_key"], "two new satellite_character_details versions for one key")
     return conform(with_audit(new, load_ts, record_source), schemas.VAULT["satellite_character_details"])
