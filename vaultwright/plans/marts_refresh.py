@@ -2,36 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultwright import schemas
 from vaultwright.operators import marts
 from vaultwright.operators.relational import union_all
+from vaultwright.session import run_concurrently
 from vaultwright.sources.tables import Warehouse
 
-# The only staging columns any mart reads; episode, image and URLs are left out.
-MART_COLUMNS = ["id", "name", "status", "species", "gender", "type", "origin_name", "location_name"]
-
 
 def refresh_marts(stg: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the six mart tables and return (mart_name, row_count) of what was stored.
 
-    The narrow projection of staging the marts share is persisted for the
-    duration of the refresh, so staging is scanned once rather than six
-    times; ``top_locations`` ranks the stored ``location_population`` rows
-    instead of recounting staging.
+    Each mart reads only its own staging columns from the columnar source,
+    and the five independent marts are built concurrently; ``top_locations``
+    then ranks the stored ``location_population`` rows instead of recounting
+    staging.
     """
-    narrow = stg.select(*MART_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stored = {}
-        for name in ("character_distribution", "location_population", "species_survival",
-                     "character_migration", "data_quality"):
-            stored[name] = warehouse.marts.materialize(marts.MART_BUILDERS[name](narrow), name)
-        stored["top_locations"] = warehouse.marts.materialize(
-            marts.top_locations(narrow, stored["location_population"]), "top_locations")
-    finally:
-        narrow.unpersist()
+    first = ("character_distribution", "location_population", "species_survival",
+             "character_migration", "data_quality")
+    built = run_concurrently([lambda n=n: warehouse.marts.materialize(marts.MART_BUILDERS[n](stg), n)
+                              for n in first])
+    stored = dict(zip(first, built))
+    stored["top_locations"] = warehouse.marts.materialize(
+        marts.top_locations(stg, stored["location_population"]), "top_locations")
     return union_all(*[stored[m].agg(F.lit(m).alias("mart_name"), F.count(F.lit(1)).alias("row_count"))
                        for m in schemas.MARTS])

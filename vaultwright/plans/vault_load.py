@@ -18,7 +18,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultwright import schemas
@@ -30,10 +29,6 @@ from vaultwright.sources.tables import TableStore, Warehouse
 
 DEFAULT_RECORD_SOURCE = "character_api"
 
-# Staging columns the eight loads read.
-LOAD_COLUMNS = ["id", "name", "status", "species", "type", "gender", "image", "episode", "url", "created",
-                "origin_name", "origin_url", "location_name", "location_url"]
-
 
 def current_load_ts() -> datetime:
     """One load time for a whole batch: now, in UTC, without zone."""
@@ -77,12 +72,10 @@ def prepare_load(stg: DataFrame, stored: dict[str, DataFrame], load_ts, record_s
     ``empty_target`` says the stored tables are empty, so the deltas alone are checked.
     """
     spark = stg.sparkSession
-    narrow = stg.select(*LOAD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        deltas = materialize_deltas(spark, compute_deltas(narrow, stored, load_ts, record_source),
-                                    work_dir(spark, "vault-deltas"))
-    finally:
-        narrow.unpersist()
+    # Each delta reads only the staging columns it needs from the columnar
+    # source; caching staging would copy far more than the loads read.
+    deltas = materialize_deltas(spark, compute_deltas(stg, stored, load_ts, record_source),
+                                work_dir(spark, "vault-deltas"))
     combined = deltas if empty_target else {t: stored[t].unionByName(deltas[t]) for t in schemas.VAULT_TABLES}
     problems = violations(combined)
     if problems:
