@@ -160,9 +160,9 @@ def resume_load(stg: DataFrame, warehouse: Warehouse, load_ts=None,
 
 
 def copy_vault(source: TableStore, target: TableStore) -> None:
-    """Copy the eight vault tables (a restore from a snapshot), as a Spark job per table."""
-    for t in schemas.VAULT_TABLES:
-        target.overwrite(source.read_or_empty(t, schemas.VAULT[t]), t)
+    """Copy the eight vault tables (a restore from a snapshot), one concurrent Spark job per table."""
+    run_concurrently([lambda t=t: target.overwrite(source.read_or_empty(t, schemas.VAULT[t]), t)
+                      for t in schemas.VAULT_TABLES])
 
 
 def result_frame(spark: SparkSession, result: LoadResult, with_added: bool = True) -> DataFrame:
