@@ -79,3 +79,17 @@ def test_status_by_location_and_flows(spark):
     assert totals["Luna"] == 3 and sum(totals.values()) == 8
     flows = marts.migration_flows(stg).collect()
     assert sum(r.characters for r in flows) == 5
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    from collections import Counter
+
+    from vaultwright.operators import profiling
+    from vaultwright.plans import jobs
+
+    stg = jobs.staging(spark, f"{data_root}/sf0.001")
+    for build in (marts.top_locations, marts.species_survival, profiling.location_name_variants,
+                  profiling.staging_load_blockers):
+        base = Counter(tuple(r) for r in build(stg).collect())
+        for n in (1, 3, 7):
+            assert Counter(tuple(r) for r in build(stg.repartition(n)).collect()) == base, (build.__name__, n)
