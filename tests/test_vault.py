@@ -173,3 +173,32 @@ def test_trailing_spaces_are_cut_not_rejected(spark):
     df = spark.createDataFrame([("a" * 255 + "   ",), ("b" * 256,), (None,)], "v string")
     r = checks.check_max_length(df, "t", {"v": 255}).first()
     assert r.violations == 1
+
+
+def test_new_only_checks_agree_with_full_checks(spark):
+    from vaultwright.operators.checks import new_row_violations
+
+    stg = edge_staging(spark)
+    first = vault_load.compute_deltas(stg, vault_load.empty_tables(spark), T0, SOURCE)
+    wh = fresh(spark)
+    for t in schemas.VAULT_TABLES:
+        wh.vault.overwrite(first[t], t)
+    stored = vault_load.stored_tables(wh.vault)
+    cases = {
+        "clean": list(EDGE_ROWS) + [(8, "Ike", "Alive", "Human", "", "Male", "e/1", "Terra", "u/1", "Luna", "u/2")],
+        "two_versions": list(EDGE_ROWS) + replace([EDGE_ROWS[0]], 1, status="Dead") + replace([EDGE_ROWS[0]], 1, status="x"),
+        "long": list(EDGE_ROWS) + [(9, "y" * 300, "Alive", "Human", "", "Male", "e/1", "Terra", "u/1", "Luna", "u/2")],
+    }
+    for name, rows in cases.items():
+        new = vault_load.compute_deltas(edge_staging(spark, rows), stored, T0 + dt.timedelta(days=1), SOURCE)
+        full = checks.violations({t: stored[t].unionByName(new[t]) for t in schemas.VAULT_TABLES})
+        assert bool(new_row_violations(stored, new)) == bool(full), name
+    # A new row reusing a stored key at the same load time is a clash.
+    clash = {t: spark.createDataFrame([], schemas.VAULT[t]) for t in schemas.VAULT_TABLES}
+    clash["hub_character"] = stored["hub_character"].limit(1)
+    assert any("already stored" in p for p in new_row_violations(stored, clash))
+    # An orphan among new links is found.
+    orphan = dict(clash, hub_character=spark.createDataFrame([], schemas.VAULT["hub_character"]))
+    orphan["link_character_species"] = stored["link_character_species"].limit(1).withColumn(
+        "species_hash_key", F.lit("0" * 32)).withColumn("character_species_hash_key", F.lit("1" * 32))
+    assert any(p.startswith("foreign_key link_character_species.species_hash_key") for p in new_row_violations(stored, orphan))

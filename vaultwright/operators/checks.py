@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.model import CHARACTER_VAULT, VaultSpec
+from vaultwright.model import CHARACTER_VAULT, ForeignKey, VaultSpec
 from vaultwright.operators.relational import union_all
 
 
@@ -182,3 +182,45 @@ def violations(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT)
     reports = check_report(tables, spec)
     results = run_concurrently([lambda r=r: r.where(F.col("violations") > 0).collect() for r in reports])
     return [f"{row.check} {row.table_name}.{row.column_name}: {row.violations}" for rows in results for row in rows]
+
+
+def new_row_violations(stored: dict[str, DataFrame], new: dict[str, DataFrame],
+                       spec: VaultSpec = CHARACTER_VAULT) -> list[str]:
+    """Violations that appending ``new`` to ``stored`` would introduce.
+
+    Equal to :func:`violations` on stored plus new rows whenever the stored
+    tables already satisfy the constraints, which holds when every write goes
+    through a checked load. Only the new rows are aggregated; stored tables
+    are scanned for the keys the new rows carry (a broadcast of those keys
+    when they are few), so no stored key is shuffled.
+    """
+    from vaultwright.operators.relational import sized_side
+    from vaultwright.session import run_concurrently
+
+    found: list[str] = []
+    # Unique keys: duplicates among the new rows, and new keys already stored.
+    inner = check_unique_keys(new, spec).where(F.col("excess_rows") > 0).collect()
+    found += [f"unique {r.table_name}.{r.key_columns}: {r.excess_rows}" for r in inner]
+    clashes = []
+    for t, keys in spec.unique_keys:
+        new_keys = sized_side(new[t].select(*keys).where(" AND ".join(f"{k} IS NOT NULL" for k in keys)).distinct())
+        clashes.append(stored[t].select(*keys).join(new_keys, list(keys), "left_semi").agg(
+            F.lit(t).alias("table_name"), F.lit(",".join(keys)).alias("key_columns"),
+            F.count(F.lit(1)).alias("n")))
+    found += [f"unique {r.table_name}.{r.key_columns}: {r.n} already stored"
+              for r in union_all(*clashes).where(F.col("n") > 0).collect()]
+    # NULLs and lengths: the new rows only.
+    found += [f"{r.check} {r.table_name}.{r.column_name}: {r.violations}"
+              for r in column_report(new, spec).where(F.col("violations") > 0).collect()]
+    # References: new child values must match a stored or new parent key.
+    def orphans(fk: ForeignKey) -> int:
+        child = new[fk.child_table].select(F.col(fk.child_column).alias("_k")).where(F.col("_k").isNotNull())
+        keys = sized_side(child.distinct())
+        parents = stored[fk.parent_table].select(F.col(fk.parent_column).alias("_k")).unionByName(
+            new[fk.parent_table].select(F.col(fk.parent_column).alias("_k")))
+        matched = parents.join(keys, "_k", "left_semi").distinct()
+        return child.join(matched, "_k", "left_anti").count()
+    counts = run_concurrently([lambda fk=fk: orphans(fk) for fk in spec.foreign_keys])
+    found += [f"foreign_key {fk.child_table}.{fk.child_column} -> {fk.parent_table}: {n}"
+              for fk, n in zip(spec.foreign_keys, counts) if n]
+    return found

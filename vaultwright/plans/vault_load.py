@@ -21,7 +21,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultwright import schemas
-from vaultwright.operators.checks import IntegrityError, violations
+from vaultwright.operators.checks import IntegrityError, new_row_violations, violations
 from vaultwright.operators.vault import CHECKED_DELTA_BUILDERS
 from vaultwright.operators.vault_reads import vault_row_counts
 from vaultwright.session import run_concurrently, work_dir
@@ -65,19 +65,32 @@ def materialize_deltas(spark: SparkSession, deltas: dict[str, DataFrame], folder
     return {t: out.read(t, schemas.VAULT[t]) for t in deltas}
 
 
-def prepare_load(stg: DataFrame, stored: dict[str, DataFrame], load_ts, record_source: str,
-                 empty_target: bool = False) -> dict[str, DataFrame]:
-    """Materialised deltas, after checking stored plus new rows. Raises IntegrityError.
+CHECK_SCOPES = ("stored_and_new", "new_only")
+
 
-    ``empty_target`` says the stored tables are empty, so the deltas alone are checked.
+def prepare_load(stg: DataFrame, stored: dict[str, DataFrame], load_ts, record_source: str,
+                 empty_target: bool = False, check_scope: str = "stored_and_new") -> dict[str, DataFrame]:
+    """Materialised deltas, after the integrity checks. Raises IntegrityError.
+
+    ``check_scope`` 'stored_and_new' checks the stored rows plus the new ones;
+    'new_only' checks only what the new rows would break, which is the same
+    verdict when the stored tables are already valid and avoids aggregating
+    the whole vault. ``empty_target`` says the stored tables are empty, so
+    the deltas alone are checked.
     """
+    if check_scope not in CHECK_SCOPES:
+        raise ValueError(f"check_scope must be one of {CHECK_SCOPES}")
     spark = stg.sparkSession
     # Each delta reads only the staging columns it needs from the columnar
     # source; caching staging would copy far more than the loads read.
     deltas = materialize_deltas(spark, compute_deltas(stg, stored, load_ts, record_source),
                                 work_dir(spark, "vault-deltas"))
-    combined = deltas if empty_target else {t: stored[t].unionByName(deltas[t]) for t in schemas.VAULT_TABLES}
-    problems = violations(combined)
+    if empty_target:
+        problems = violations(deltas)
+    elif check_scope == "new_only":
+        problems = new_row_violations(stored, deltas)
+    else:
+        problems = violations({t: stored[t].unionByName(deltas[t]) for t in schemas.VAULT_TABLES})
     if problems:
         raise IntegrityError("vault load refused: " + "; ".join(problems))
     return deltas
@@ -109,11 +122,11 @@ def append_in_order(warehouse: Warehouse, deltas: dict[str, DataFrame], replace:
 
 
 def incremental_load(stg: DataFrame, warehouse: Warehouse, load_ts=None,
-                     record_source: str = DEFAULT_RECORD_SOURCE) -> LoadResult:
+                     record_source: str = DEFAULT_RECORD_SOURCE, check_scope: str = "stored_and_new") -> LoadResult:
     """Append new hub keys, satellite versions and links; stored rows never change."""
     load_ts = load_ts or current_load_ts()
     stored = stored_tables(warehouse.vault)
-    deltas = prepare_load(stg, stored, load_ts, record_source)
+    deltas = prepare_load(stg, stored, load_ts, record_source, check_scope=check_scope)
     added = table_counts(deltas)
     append_in_order(warehouse, {t: d for t, d in deltas.items() if added[t] or not warehouse.vault.exists(t)})
     counts = table_counts(stored_tables(warehouse.vault))
