@@ -149,13 +149,15 @@ def full_reload(stg: DataFrame, warehouse: Warehouse, load_ts=None,
     """Reset the vault to eight empty typed tables and load staging into it.
 
     The deltas are computed against empty targets and checked before any
-    table is touched; a failed check leaves the vault as it was.
+    table is touched; a failed check leaves the vault as it was. Then the
+    namespaces are created if missing, the eight tables dropped and recreated
+    empty, and the deltas appended, hubs first.
     """
     load_ts = load_ts or current_load_ts()
     spark = stg.sparkSession
-    warehouse.create_namespaces()
     deltas = prepare_load(stg, empty_tables(spark), load_ts, record_source, empty_target=True)
-    append_in_order(warehouse, deltas, replace=True)
+    vault_init(warehouse, reset=True)
+    append_in_order(warehouse, deltas)
     counts = table_counts(stored_tables(warehouse.vault))
     return LoadResult(dict(counts), counts)
 
