@@ -17,7 +17,7 @@ WITH p AS (
 SELECT c.feed, CAST(COUNT(*) AS INTEGER) AS landings, CAST(COUNT(DISTINCT page_no) AS INTEGER) AS pages,
        CAST(COUNT(*) FILTER (WHERE rn = 1 AND status <> 'ok') AS INTEGER) AS bad_pages,
        CAST(COALESCE(SUM(record_count) FILTER (WHERE rn = 1 AND status = 'ok'), 0) AS BIGINT) AS records,
-       MAX(fetched_at) AS last_fetched_at,
+       CAST(MAX(fetched_at) AS TIMESTAMP) AS last_fetched_at,
        (MIN(page_no) FILTER (WHERE rn = 1) = 1
         AND COUNT(*) FILTER (WHERE rn = 1) = MAX(page_no) FILTER (WHERE rn = 1)
         AND COUNT(*) FILTER (WHERE rn = 1 AND status <> 'ok') = 0
