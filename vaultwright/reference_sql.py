@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("vaultwright.operators", "vaultwright.sources", "vaultwright.plans")
+_PACKAGES = ("vaultwright.operators", "vaultwright.sources", "vaultwright.plans", "vaultwright.streaming")
 
 
 def reference_sql() -> dict[str, str]:
