@@ -143,19 +143,27 @@ def left_join_chain(df: DataFrame, steps: list[tuple[DataFrame, str]]) -> DataFr
     return df
 
 
-# Row limit for broadcasting a join side whose size was counted at run time.
-MAX_BROADCAST_ROWS = 2_000_000
+# Budget for broadcasting a join side whose size is counted at run time.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def sized_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a count shows at most ``max_rows`` rows.
+def estimated_row_bytes(df: DataFrame) -> int:
+    """A generous per-row size for broadcast budgeting (strings taken as 48 bytes)."""
+    fixed = {"long": 8, "bigint": 8, "int": 4, "integer": 4, "boolean": 1, "double": 8,
+             "timestamp": 8, "timestamp_ntz": 8, "date": 4}
+    return 16 + sum(fixed.get(t, 48) for _, t in df.dtypes)
+
+
+def sized_side(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when a count shows it fits in ``max_bytes``.
 
     The frame is first checkpointed to the shared checkpoint folder, so the
     count and the join read the same rows and its lineage is cut; above the
-    limit the join shuffles as usual.
+    budget the join shuffles as usual.
     """
     from vaultwright.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
     fixed = df.checkpoint(eager=True)
-    return F.broadcast(fixed) if fixed.count() <= max_rows else fixed
+    fits = fixed.count() * estimated_row_bytes(fixed) <= max_bytes
+    return F.broadcast(fixed) if fits else fixed
