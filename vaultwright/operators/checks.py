@@ -104,8 +104,12 @@ def check_foreign_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER
     parents = union_all(*[
         tables[t].select(F.lit(t).alias("parent_table"), F.col(c).cast("string").alias("_key"))
         for t, c in sorted(parent_keys)])
-    orphans = (children.join(parents, ["parent_table", "_key"], "left_anti")
-               .groupBy("child_table", "child_column").agg(F.count(F.lit(1)).alias("orphan_rows")))
+    # Child rows are counted per key first (hot keys collapse map-side), so the
+    # anti join sees each distinct key once however many rows point to it.
+    per_key = children.groupBy("child_table", "child_column", "parent_table", "_key").agg(
+        F.count(F.lit(1)).alias("_n"))
+    orphans = (per_key.join(parents.distinct(), ["parent_table", "_key"], "left_anti")
+               .groupBy("child_table", "child_column").agg(F.sum("_n").alias("orphan_rows")))
     declared = spark.createDataFrame([(fk.child_table, fk.child_column, fk.parent_table) for fk in spec.foreign_keys],
                                      "child_table string, child_column string, parent_table string")
     return declared.join(orphans, ["child_table", "child_column"], "left").select(
@@ -214,12 +218,13 @@ def new_row_violations(stored: dict[str, DataFrame], new: dict[str, DataFrame],
               for r in column_report(new, spec).where(F.col("violations") > 0).collect()]
     # References: new child values must match a stored or new parent key.
     def orphans(fk: ForeignKey) -> int:
-        child = new[fk.child_table].select(F.col(fk.child_column).alias("_k")).where(F.col("_k").isNotNull())
-        keys = sized_side(child.distinct())
+        child = (new[fk.child_table].select(F.col(fk.child_column).alias("_k")).where(F.col("_k").isNotNull())
+                 .groupBy("_k").agg(F.count(F.lit(1)).alias("_n")))
+        keys = sized_side(child.select("_k"))
         parents = stored[fk.parent_table].select(F.col(fk.parent_column).alias("_k")).unionByName(
             new[fk.parent_table].select(F.col(fk.parent_column).alias("_k")))
         matched = parents.join(keys, "_k", "left_semi").distinct()
-        return child.join(matched, "_k", "left_anti").count()
+        return child.join(matched, "_k", "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
     counts = run_concurrently([lambda fk=fk: orphans(fk) for fk in spec.foreign_keys])
     found += [f"foreign_key {fk.child_table}.{fk.child_column} -> {fk.parent_table}: {n}"
               for fk, n in zip(spec.foreign_keys, counts) if n]
