@@ -36,8 +36,7 @@ def pseudonymise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document with each piece's bytes in its text."""
-    return sentencepiece_codec.encode_texts(docs, queries.tokenizer_model()).select(
-        "doc_id", "token_ids", "token_starts", "token_ends")
+    return sentencepiece_codec.encode_texts(docs.select("doc_id", "text"), queries.tokenizer_model()).drop("text")
 
 
 STAGES = [

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultwright.session import work_dir
@@ -18,11 +18,28 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stratified_sample(df: DataFrame, column: str, per_value: int, seed: int = 7) -> DataFrame:
-    """At most about ``per_value`` random rows for each non-null value of ``column``."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).count().collect()
-    fractions = {r[column]: min(1.0, per_value / r["count"]) for r in counts}
-    return df.sampleBy(column, fractions, seed) if fractions else df.limit(0)
+def stratified_sample(df: DataFrame, column: str, per_value: int, seed: int = 7) -> tuple[DataFrame, dict]:
+    """About ``per_value`` random rows for each non-null value of ``column``, and each value's count in ``df``."""
+    counts = {r[column]: r["count"] for r in df.where(F.col(column).isNotNull()).groupBy(column).count().collect()}
+    fractions = {value: min(1.0, per_value / n) for value, n in counts.items()}
+    return (df.sampleBy(column, fractions, seed) if fractions else df.limit(0)), counts
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_value: int) -> tuple[DataFrame, dict]:
+    """``docs`` (doc_id, ...) with a ``label`` of 0 or 1, for a bounded sample of the labelled ids.
+
+    The ids are drawn first, so they are few enough to broadcast and no text is shuffled. An id
+    with several labels has the greatest.
+    """
+    known = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
+             .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
+    sample, counts = stratified_sample(known, "label", per_value)
+    return docs.join(F.broadcast(sample), "doc_id"), counts
+
+
+def small_batches(spark: SparkSession, limit: str = "8m") -> None:
+    """Let the session hand at most ``limit`` of rows at once to Python, so that long texts fit in a worker."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", limit)
 
 
 def id_remainder(column: str, divisor: int) -> F.Column:

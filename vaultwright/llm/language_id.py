@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.llm.frames import stratified_sample
+from vaultwright.llm.frames import small_batches, stratified_sample
 
 UNDETERMINED = "und"
 BUCKET_BITS = 13
@@ -70,7 +70,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", rows_per_la
     """
     pairs = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.length("text").between(1, max_chars))
-    rows = stratified_sample(pairs, "lang", rows_per_language).toPandas()
+    rows = stratified_sample(pairs, "lang", rows_per_language)[0].toPandas()
     languages = sorted(rows["lang"].unique())
     counts = np.full((1 << BUCKET_BITS, len(languages)), smoothing)
     for k, name in enumerate(languages):
@@ -83,6 +83,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", rows_per_la
 
 def identify(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """``df`` with ``lang_pred`` and ``score`` for each whole text."""
+    small_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")

@@ -65,8 +65,7 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "text", "lang")
     held_out = id_remainder("doc_id", 3) == 1
     learnable = docs.where(~held_out)
-    labels = table(spark, root, "labels").select("doc_id", "toxic").where(F.col("toxic").isNotNull()).dropDuplicates(["doc_id"])
-    model = toxicity.fit(learnable.join(labels, "doc_id"), language_id.fit(learnable))
+    model = toxicity.fit(learnable, table(spark, root, "labels"), language_id.fit(learnable))
     return toxicity.score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
 
 
@@ -98,8 +97,7 @@ def identified_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def site_quality_of(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` with their quality. The source is the host; its language sections are the paths."""
-    labels = table(spark, root, "labels").select("doc_id", "quality").where(F.col("quality").isNotNull()).dropDuplicates(["doc_id"])
-    model = site_quality.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = site_quality.fit(docs, table(spark, root, "labels"))
     return site_quality.classify_by_site(docs, model, F.col("source"), F.col("lang"))
 
 

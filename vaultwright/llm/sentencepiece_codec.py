@@ -11,11 +11,15 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
+from vaultwright.llm.frames import small_batches
+
 SPACE = "▁"
 SPACE_BYTES = SPACE.encode()
 #: A run of spaces with the word after it; no piece crosses into the next one.
@@ -155,23 +159,33 @@ class OffsetEncoder:
         return self.processor.decode(ids.tolist())
 
 
-def encode_texts(df: DataFrame, model_path: str, text: str = "text") -> DataFrame:
+def encode_texts(df: DataFrame, model_path: str, text: str = "text", part_bytes: int = 2 << 20) -> DataFrame:
     """``df`` with ``token_ids``, ``token_starts`` and ``token_ends`` (arrays of int).
 
     Starts and ends are byte positions in the UTF-8 text, which is encoded whole.
-    A null or empty text gives empty arrays.
+    A null or empty text gives empty arrays. Results leave a task after about
+    ``part_bytes`` of text, as they are several times larger.
     """
-    model = df.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
+    small_batches(df.sparkSession)
+    model, place = df.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes()), df.columns.index(text)
+    added = ["token_ids", "token_starts", "token_ends"]
 
-    @F.pandas_udf("token_ids array<int>, token_starts array<int>, token_ends array<int>")
-    def encode(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = OffsetEncoder(model.value)
-        for texts in parts:
-            found = [encoder.encode(t) for t in texts]
-            yield pd.DataFrame({"token_ids": [e.ids for e in found], "token_starts": [e.starts for e in found],
-                                "token_ends": [e.ends for e in found]})
-
-    return df.select("*", encode(F.col(text)).alias("tokens")).select(*[F.col(f"`{c}`") for c in df.columns], "tokens.*")
+        for batch in batches:
+            found, held, first = [], 0, 0
+            for i, t in enumerate(batch.column(place).to_pylist()):
+                found.append(encoder.encode(t))
+                held += len(t or "")
+                if held > part_bytes or i + 1 == batch.num_rows:
+                    stops = np.cumsum([0, *(len(e.ids) for e in found)]).astype("int32")
+                    lists = [pa.ListArray.from_arrays(pa.array(stops), pa.array(np.concatenate([getattr(e, kind) for e in found])))
+                             for kind in ("ids", "starts", "ends")]
+                    yield pa.RecordBatch.from_arrays([*batch.slice(first, len(found)).columns, *lists], [*batch.schema.names, *added])
+                    found, held, first = [], 0, i + 1
+
+    schema = T.StructType([*df.schema.fields, *(T.StructField(name, T.ArrayType(T.IntegerType())) for name in added)])
+    return df.mapInArrow(encode, schema)
 
 
 def encoding_digests(df: DataFrame, model_path: str, text: str = "text") -> DataFrame:
@@ -181,6 +195,7 @@ def encoding_digests(df: DataFrame, model_path: str, text: str = "text") -> Data
     of the ids' decimal text joined by commas, of the decoded text, and of the
     pieces' begin and end bytes (little-endian 32-bit integers).
     """
+    small_batches(df.sparkSession)
     model = df.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string, spans_sha256 string")

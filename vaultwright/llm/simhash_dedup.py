@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultwright.llm.frames import stored
+from vaultwright.llm.frames import small_batches, stored
 from vaultwright.operators.graph import connected_components
 
 #: A-Z to a-z; every other byte of UTF-8 text stays.
@@ -47,6 +47,8 @@ def simhash(text: bytes | None, shingle_words: int = 4, seed: int = 42) -> int:
 
 def with_fingerprint(df: DataFrame, text: str = "text", shingle_words: int = 4) -> DataFrame:
     """``df`` with ``simhash``: the fingerprint's 64 bits as a (signed) long."""
+    small_batches(df.sparkSession)
+
     @F.pandas_udf("long")
     def fingerprints(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([simhash(t, shingle_words) for t in texts], "uint64").view("int64"))

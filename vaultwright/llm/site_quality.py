@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.llm.frames import stratified_sample
+from vaultwright.llm.frames import labelled_sample, small_batches
 from vaultwright.operators.relational import sized_side
 
 #: ASCII classes whose shares of a text's bytes serve as features.
@@ -42,9 +42,9 @@ class SurfaceClassifier:
         return np.clip((features - self.middle) / self.spread, -8, 8) @ self.weights + self.bias
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "quality", rows_per_label: int = 10_000,
+def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", rows_per_label: int = 10_000,
         penalty: float = 1e-3, rounds: int = 40) -> SurfaceClassifier:
-    """Learn from about ``rows_per_label`` rows of each label (0 poor, 1 good) by Newton's method.
+    """Learn from about ``rows_per_label`` of ``docs`` (doc_id, text) for each label, 0 poor and 1 good, by Newton's method.
 
     The bias is set for the labels' shares among all labelled rows. Features are taken on the
     executors from whole texts. With fewer than two labels, every text gets even odds.
@@ -53,12 +53,14 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "quality", rows_pe
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([surface_features(t) for t in texts])
 
-    pairs = labelled.select(F.col(text).cast("binary").alias("text"), F.col(label).alias("label")).where(F.col("label").isin(0, 1))
-    shares = {r["label"]: r["count"] for r in pairs.groupBy("label").count().collect()}
+    small_batches(docs.sparkSession)
+    sample, shares = labelled_sample(docs.select("doc_id", F.col("text").cast("binary").alias("text")), labels, label, rows_per_label)
     size = len(surface_features(b""))
     if len(shares) < 2:
         return SurfaceClassifier(np.zeros(size), np.ones(size), np.zeros(size), 0.0)
-    rows = stratified_sample(pairs, "label", rows_per_label).select(features("text").alias("x"), "label").toPandas()
+    rows = sample.select(features("text").alias("x"), "label").toPandas()
+    if rows["label"].nunique() < 2:
+        return SurfaceClassifier(np.zeros(size), np.ones(size), np.zeros(size), 0.0)
     x, y = np.array(rows["x"].tolist()), rows["label"].to_numpy("float64")
     middle, spread = x.mean(axis=0), x.std(axis=0) + 1e-6
     design = np.column_stack([np.clip((x - middle) / spread, -8, 8), np.ones(len(x))])
@@ -76,6 +78,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "quality", rows_pe
 
 def with_evidence(df: DataFrame, model: SurfaceClassifier, text: str = "text") -> DataFrame:
     """``df`` with ``evidence``: the chance that the document is good, from its text alone."""
+    small_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
