@@ -72,7 +72,6 @@ def test_character_map_equals_the_library_normaliser():
     proto = sentencepiece_codec.sentencepiece_model_pb2.ModelProto.FromString(library.serialized_model_proto())
     encoder = object.__new__(sentencepiece_codec.OffsetEncoder)
     encoder.rules, encoder.map = proto.normalizer_spec, sentencepiece_codec.CharacterMap(proto.normalizer_spec.precompiled_charsmap)
-    encoder.rules.add_dummy_prefix = encoder.rules.escape_whitespaces = encoder.rules.remove_extra_whitespaces = False
     for text in ["ﬁne ① ｆｕｌｌ", "é Å ½", "a\tb　c", "plain"]:
         normalised, origin = encoder.normalise(text)
         assert normalised.decode() == library.normalize(text)
