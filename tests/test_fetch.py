@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from vaultwright.sources.paged_api import FetchError, fetch_pages, follow_feed
+from vaultwright.sources.paged_api import FetchError, fetch_pages, follow_feed, incomplete_feeds
 
 # Made-up feed pages.
 PAGES = {
@@ -72,3 +72,19 @@ def test_data_source_fetches_feeds_in_parallel(spark):
     df = fetch_pages(spark, ["u/1", "c/1"], fetch=serve, pause=0, backoff=0)
     got = sorted((r.feed, r.page_no) for r in df.collect())
     assert got == [("c/1", 1), ("c/1", 2), ("u/1", 1), ("u/1", 2), ("u/1", 3)]
+
+
+def test_unreadable_middle_page_is_reported_and_the_feed_resumes(spark):
+    # Made-up feed whose second page is always cut off; the third is a known start.
+    bodies = dict(PAGES, **{"u/2": '{"info": {"next": "u/3"}, "resu'})
+    df = fetch_pages(spark, {"u/1": [(3, "u/3"), (1, "u/1")]}, fetch=lambda url, headers, timeout: bodies[url],
+                     pause=0, backoff=0, strict=False)
+    rows = df.cache()
+    assert [(r.page_no, r.error is None) for r in rows.orderBy("page_no").collect()] == [(1, True), (2, False), (3, True)]
+    assert [(r.feed, r.page_no) for r in incomplete_feeds(rows).collect()] == [("u/1", 2)]
+
+
+def test_unreadable_answers_are_retried_when_not_strict():
+    answers = iter(["<html>busy</html>", '{"error": "busy"}', PAGES["u/3"]])
+    pages = list(follow_feed("u/3", lambda *a: next(answers), pause=0, backoff=0, sleep=lambda s: None, strict=False))
+    assert [(p[4], p[5]) for p in pages] == [(PAGES["u/3"], None)]

@@ -49,7 +49,7 @@ def chain_hops(successor: DataFrame, starts: DataFrame, max_length: int) -> Data
     return reached.groupBy("node").agg(F.min("pos").alias("hop"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) with the component's least node, by alternating large/small star.
 
     ``edges``: (a, b) undirected. Follows the large-star / small-star scheme of
@@ -76,14 +76,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
 
     e = _cut(edges.select("a", "b").where(F.col("a") != F.col("b"))
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    for _ in range(max_rounds):
+    while True:
         nxt = _cut(small_star(large_star(e)))
         changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
         e = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     # After convergence every edge points from a node to its component's centre.
     centre = both_ways(e).groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("component"))
     return (nodes.select("node").distinct()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultwright import schemas
 from vaultwright.operators import approx, checks, graph, marts, profiling, vault, vault_reads
-from vaultwright.plans import ingest, marts_refresh, refresh, vault_load
+from vaultwright.plans import ingest, marts_refresh, publish, refresh, vault_load
 from vaultwright.session import work_dir
 from vaultwright.sources import landed_pages
 from vaultwright.sources.tables import Warehouse
@@ -291,6 +291,11 @@ def end_to_end_refresh(spark: SparkSession, root: str, load_ts=None,
     return refresh.end_to_end_refresh(pages(spark, root), wh, load_ts, record_source).report
 
 
+def publish_named_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Staging, marts and vault as tables that SQL reaches by name."""
+    return publish.publish_named_tables(staging(spark, root), vault_tables(spark, root))
+
+
 # ---------------------------------------------------------------- vault reads and checks
 
 

@@ -14,14 +14,6 @@ API_PAGES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-# Page body: ``results`` elements are kept as raw JSON text so that each one is
-# decoded on its own and a bad element cannot null its neighbours.
-PAGE_BODY = T.StructType([
-    T.StructField("info", T.StructType([T.StructField("next", T.StringType())])),
-    T.StructField("results", T.ArrayType(T.StringType())),
-    T.StructField("_corrupt_record", T.StringType()),
-])
-
 PLACE = T.StructType([T.StructField("name", T.StringType()), T.StructField("url", T.StringType())])
 
 # One character record as served by the API. Fields of the wrong JSON type

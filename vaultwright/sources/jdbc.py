@@ -20,7 +20,7 @@ def export_to_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, st
         .jdbc(url, table, properties=properties))
 
 
-def export_staging_to_database(stg: DataFrame, url: str, properties: dict[str, str],
-                               table: str = "stg.characters", partitions: int | None = 8) -> None:
+def export_staging_to_database(stg: DataFrame, url: str, properties: dict[str, str], partitions: int,
+                               table: str = "stg.characters") -> None:
     """Write the staging snapshot to the database's staging table, replacing it."""
     export_to_jdbc(stg, url, table, properties, partitions)

@@ -7,6 +7,7 @@ the same way, so one store type serves delivered data and written warehouses.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,15 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, creating the target's parent."""
+    fs, old = _hadoop_path(spark, source)
+    new = _hadoop_path(spark, target)[1]
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns in its order, cast to its types."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -59,8 +69,23 @@ class TableStore:
         return self.spark.createDataFrame([], schema)
 
     def overwrite(self, df: DataFrame, name: str) -> None:
-        """Replace the table, schema included."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        """Replace the table, schema included, once the new one is written in full.
+
+        A failed write leaves the stored table as it was. The replaced version moves to
+        ``_replaced`` under the root, where it can be read or cleared away later.
+        """
+        version = uuid.uuid4().hex[:12]
+        fresh, kept = f"{self.root}/_fresh/{name}-{version}", f"{self.root}/_replaced/{name}-{version}"
+        df.write.parquet(fresh)
+        if self.exists(name):
+            move(self.spark, self.path(name), kept)
+            try:
+                move(self.spark, fresh, self.path(name))
+            except Exception:
+                move(self.spark, kept, self.path(name))
+                raise
+        else:
+            move(self.spark, fresh, self.path(name))
 
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))
