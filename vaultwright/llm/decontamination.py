@@ -18,8 +18,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: What separates words, whatever their case: ASCII other than letters and digits.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW = 10
-#: Terms looked for in one pass over the documents.
-TERMS_PER_PASS = 100_000
+#: Terms up to which the filter before the index keeps nearly all other words out.
+FILTERED_TERMS = 32_768
 
 
 def words(text: Column) -> Column:
@@ -43,26 +43,25 @@ def benchmark_windows(benchmark: DataFrame, id: str = "item_id", text: str = "te
             .groupBy("window").agg(F.collect_set("item").alias("items")))
 
 
-def _slots(terms: int) -> int:
-    return 1 << max(12, math.ceil(math.log2(256 * max(terms, 1))))
-
-
-def _slot(term: Column, slots: int) -> Column:
+def _slot(term: Column, slots: int, turn: int) -> Column:
     """Full lower-casing is coarser than A-Z only, and quick: no wanted term is missed."""
-    return F.pmod(F.xxhash64(F.lower(term)), F.lit(slots)).cast("int")
+    return F.pmod(F.xxhash64(F.lower(term), F.lit(turn)), F.lit(slots)).cast("int")
 
 
 def _filter_of(terms: DataFrame) -> tuple[Column, int]:
-    """A table of one byte per slot that marks where the terms (at most ``TERMS_PER_PASS``) fall."""
-    slots = _slots(TERMS_PER_PASS if terms.count() > TERMS_PER_PASS else terms.count())
+    """A small table of one byte per slot; each term marks two. It travels with the query, so its size is
+    bounded: beyond ``FILTERED_TERMS`` terms more words pass, which the joins sort out."""
+    slots = 1 << math.ceil(math.log2(32 * max(32, min(terms.count(), FILTERED_TERMS))))
     marks = bytearray(slots)
-    for r in terms.select(_slot(F.col("term"), slots).alias("slot")).distinct().collect():
+    marked = terms.select(F.explode(F.array(*[_slot(F.col("term"), slots, turn) for turn in (0, 1)])).alias("slot")).distinct()
+    for r in marked.collect():
         marks[r["slot"]] = 1
     return F.lit(marks), slots
 
 
 def _may_be(term: Column, marks: Column, slots: int) -> Column:
-    return F.substring(marks, _slot(term, slots) + 1, F.lit(1)) == F.lit(bytearray(b"\1"))
+    hit = [F.substring(marks, _slot(term, slots, turn) + 1, F.lit(1)) == F.lit(bytearray(b"\1")) for turn in (0, 1)]
+    return hit[0] & hit[1]
 
 
 def document_frequency(documents: DataFrame, terms: DataFrame, text: str = "text") -> DataFrame:
