@@ -68,7 +68,7 @@ class Encoding:
 class OffsetEncoder:
     """Encodes as the sentencepiece library does and projects pieces onto the source bytes."""
 
-    def __init__(self, model: bytes, cached_segments: int = 200_000):
+    def __init__(self, model: bytes, cached_segments: int = 60_000):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         self.rules = proto.normalizer_spec
@@ -159,7 +159,7 @@ class OffsetEncoder:
         return self.processor.decode(ids.tolist())
 
 
-def encode_texts(df: DataFrame, model_path: str, text: str = "text", part_bytes: int = 2 << 20) -> DataFrame:
+def encode_texts(df: DataFrame, model_path: str, text: str = "text", part_bytes: int = 1 << 20) -> DataFrame:
     """``df`` with ``token_ids``, ``token_starts`` and ``token_ends`` (arrays of int).
 
     Starts and ends are byte positions in the UTF-8 text, which is encoded whole.
