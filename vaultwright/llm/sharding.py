@@ -6,8 +6,7 @@ import heapq
 import math
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultwright.llm.frames import stored
@@ -17,11 +16,13 @@ from vaultwright.llm.frames import stored
 HEAVY_PARTS = 64
 
 
-def _range_of(boundaries: np.ndarray):
-    @F.pandas_udf("int")
-    def range_of(key: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(boundaries, key.to_numpy(), side="right").astype("int32"))
-    return range_of
+def _range_of(key: Column, boundaries: np.ndarray) -> Column:
+    """How many of the sorted ``boundaries`` are at or below ``key``, by binary search."""
+    if not len(boundaries):
+        return F.lit(0)
+    sorted_keys = F.lit(boundaries.tolist())
+    steps = F.lit([1 << k for k in reversed(range(len(boundaries).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(sorted_keys, at + step - 1) <= key, at + step).otherwise(at))
 
 
 def _place_heavy(rows, shards: int) -> tuple[list[tuple[int, int, int]], list[int]]:
@@ -82,7 +83,7 @@ def shard_by_size(records: DataFrame, shards: int, key: str = "key", size: str =
     sample = np.sort(np.array([r[0] for r in light.where(F.rand(11) < chance).select("range_key").collect()], dtype="int64"))
     boundaries = np.unique(sample[::samples_per_range])
 
-    ranged = light.withColumn("range", _range_of(boundaries)("range_key"))
+    ranged = light.withColumn("range", _range_of(F.col("range_key"), boundaries))
     sums = ranged.groupBy("range").agg(F.count("*").alias("n"), F.sum("range_size").alias("bytes")).collect()
     fair_rows, fair_bytes = max(1, total["n"] / n_ranges), max(1, light_bytes / n_ranges)
     parts = [(r["range"], math.ceil(max(r["n"] / fair_rows, r["bytes"] / fair_bytes) / 2)) for r in sums]
@@ -100,11 +101,10 @@ def shard_by_size(records: DataFrame, shards: int, key: str = "key", size: str =
     cell = Window.partitionBy("range", "part").orderBy("range_key", order, "row")
     running = F.sum("range_size").over(cell.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     middle = (F.col("bytes_before") + running) * 2 - F.col("range_size")
-    cut = _range_of((ends[:-1] * 2).astype("int64"))
     ordered = stored(cells.join(F.broadcast(offset_table), ["range", "part"])
                      .withColumn("place", F.col("rows_before") + F.row_number().over(cell) - 1)
                      .withColumn("middle", middle)
-                     .withColumn("shard", cut("middle"))
+                     .withColumn("shard", _range_of(F.col("middle"), (ends[:-1] * 2).astype("int64")))
                      .select(*own, "shard", "place"), "shard-order")
 
     heavy_count = {s: max(p for _, t, p in placed if t == s) + 1 for s in {t for _, t, _ in placed}}
