@@ -2,36 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultwright.llm import decontamination, pseudonyms, queries, sentencepiece_codec, simhash_dedup
-from vaultwright.llm.frames import stored
+from vaultwright.llm import decontamination, pseudonyms, queries, sentencepiece_codec, simhash_dedup, site_quality
+from vaultwright.llm.frames import carried, inner_name, restored, stored
+
+
+def document_key() -> Column:
+    """Tells documents apart by id and text, since ids may be null or repeated. Null ids come last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` but for those whose key is in the ``document`` column of ``dropped``."""
+    return carried(docs, document=document_key()).join(dropped.select("document"), "document", "left_anti")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return queries.site_quality_of(spark, docs, sf_dir).where("accepted").select(docs.columns)
+    model = site_quality.fit(docs, queries.table(spark, sf_dir, "labels"))
+    host, path, text = (inner_name(docs, c) for c in ("source", "lang", "text"))
+    rated = site_quality.classify_by_site(carried(docs), model, F.col(host), F.col(path), text)
+    return restored(rated.where("accepted"), docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the least id (one row, if it is repeated)."""
-    groups = simhash_dedup.near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return docs.dropDuplicates(["doc_id"]).join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies, the document with the least id (one row, if it is repeated).
+
+    Different texts under one id, or without an id, are different documents.
+    """
+    keyed = docs.select(document_key().alias("document"), "text")
+    groups = simhash_dedup.near_duplicate_groups(keyed, "document", shingle_words=4, max_bits=4)
+    kept = without(docs, groups.where("document <> component_id")).dropDuplicates(["document"])
+    return restored(kept, docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no window of a benchmark item."""
-    found = decontamination.contamination(docs, queries.table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.select(document_key().alias("document"), "text")
+    found = decontamination.contamination(keyed, queries.table(spark, sf_dir, "benchmark"), "document")
+    return restored(without(docs, found.where("contaminated")), docs)
 
 
 def pseudonymise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, personal data exchanged for pseudonyms; ``n_chars`` follows the new text."""
-    changed = pseudonyms.pseudonymise(docs, queries.PSEUDONYM_KEY)
-    length = F.when(F.col("n_replaced") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return changed.withColumn("n_chars", length).select(docs.columns)
+    text, size = inner_name(docs, "text"), inner_name(docs, "n_chars")
+    changed = pseudonyms.pseudonymise(carried(docs), queries.PSEUDONYM_KEY, text)
+    length = F.when(F.col("n_replaced") > 0, F.length(text).cast(docs.schema["n_chars"].dataType)).otherwise(F.col(size))
+    return restored(changed.withColumn(size, length), docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,22 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def inner_name(df: DataFrame, column: str) -> str:
+    """What ``carried`` calls ``column``."""
+    return f"in_{df.columns.index(column)}"
+
+
+def carried(df: DataFrame, **more: F.Column) -> DataFrame:
+    """``df`` with its columns renamed ``in_0``, ``in_1``, ..., so that an operator's own names are free, and ``more`` columns."""
+    return df.select(*[F.col(f"`{c}`").alias(inner_name(df, c)) for c in df.columns], *[c.alias(name) for name, c in more.items()])
+
+
+def restored(work: DataFrame, df: DataFrame, *added: str) -> DataFrame:
+    """The carried columns under their names in ``df``, and the ``added`` ones, which replace any of the same name."""
+    replaced = {name.lower() for name in added}
+    return work.select(*[F.col(inner_name(df, c)).alias(c) for c in df.columns if c.lower() not in replaced], *added)
+
+
 def stratified_sample(df: DataFrame, column: str, per_value: int, seed: int = 7) -> tuple[DataFrame, dict]:
     """About ``per_value`` random rows for each non-null value of ``column``, and each value's count in ``df``."""
     counts = {r[column]: r["count"] for r in df.where(F.col(column).isNotNull()).groupBy(column).count().collect()}

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.llm.frames import small_batches, stratified_sample
+from vaultwright.llm.frames import carried, inner_name, restored, small_batches, stratified_sample
 
 UNDETERMINED = "und"
 BUCKET_BITS = 13
@@ -90,4 +90,5 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFra
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    return df.select("*", predict(F.col(text)).alias("p")).select(*[F.col(f"`{c}`") for c in df.columns], "p.*")
+    work = carried(df).select("*", predict(inner_name(df, text)).alias("p")).select("*", "p.*")
+    return restored(work, df, "lang_pred", "score")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultwright.llm.frames import carried, inner_name, restored
+
 ROUNDS = 8
 #: Where a match may begin and end: not inside a longer word or number.
 BEFORE, AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
@@ -155,13 +157,15 @@ def pseudonymise(df: DataFrame, key: str, text: str = "text") -> DataFrame:
     secrets. Everything between the values stays. Null
     and empty texts stay as they are, with 0.
     """
-    source = F.col(f"`{text}`")
+    name = inner_name(df, text)
+    source = F.col(name)
     found = F.when(source.rlike("[0-9@]"), F.regexp_extract_all(source, F.lit(ANY), F.lit(0)))
-    marked = df.withColumn("_found", F.transform(found, lambda v: F.struct(v.alias("value"), _kind(v).alias("kind"))))
-    marked = marked.withColumn("_new", F.when(F.size("_found") > 0, F.transform(
-        "_found", lambda v: pseudonym(v["value"], v["kind"], key))))
+    marked = carried(df).withColumn("found", F.transform(found, lambda v: F.struct(v.alias("value"), _kind(v).alias("kind"))))
+    marked = marked.withColumn("new", F.when(F.size("found") > 0, F.transform(
+        "found", lambda v: pseudonym(v["value"], v["kind"], key))))
     between = F.split(source, ANY, -1)
-    rebuilt = F.array_join(F.zip_with(between, F.col("_new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = F.size(F.filter("_found", lambda v: v["kind"].isNotNull()))
-    return (marked.withColumn("n_replaced", F.when(F.col("_new").isNotNull(), changed).otherwise(0).cast("long"))
-            .withColumn(text, F.when(F.col("_new").isNotNull(), rebuilt).otherwise(source)).drop("_found", "_new"))
+    rebuilt = F.array_join(F.zip_with(between, F.col("new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    changed = F.size(F.filter("found", lambda v: v["kind"].isNotNull()))
+    done = (marked.withColumn("n_replaced", F.when(F.col("new").isNotNull(), changed).otherwise(0).cast("long"))
+            .withColumn(name, F.when(F.col("new").isNotNull(), rebuilt).otherwise(source)))
+    return restored(done, df, "n_replaced")

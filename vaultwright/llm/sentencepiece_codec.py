@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
-from vaultwright.llm.frames import small_batches
+from vaultwright.llm.frames import carried, inner_name, restored, small_batches
 
 SPACE = "▁"
 SPACE_BYTES = SPACE.encode()
@@ -184,8 +184,9 @@ def encode_texts(df: DataFrame, model_path: str, text: str = "text", part_bytes:
                     yield pa.RecordBatch.from_arrays([*batch.slice(first, len(found)).columns, *lists], [*batch.schema.names, *added])
                     found, held, first = [], 0, i + 1
 
-    schema = T.StructType([*df.schema.fields, *(T.StructField(name, T.ArrayType(T.IntegerType())) for name in added)])
-    return df.mapInArrow(encode, schema)
+    work = carried(df)
+    schema = T.StructType([*work.schema.fields, *(T.StructField(name, T.ArrayType(T.IntegerType())) for name in added)])
+    return restored(work.mapInArrow(encode, schema), df, *added)
 
 
 def encoding_digests(df: DataFrame, model_path: str, text: str = "text") -> DataFrame:
@@ -212,4 +213,5 @@ def encoding_digests(df: DataFrame, model_path: str, text: str = "text") -> Data
                              hashlib.sha256(e.starts.astype("<i4").tobytes() + e.ends.astype("<i4").tobytes()).hexdigest()))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", "spans_sha256"])
 
-    return df.select("*", digest(F.col(text)).alias("d")).select(*[F.col(f"`{c}`") for c in df.columns], "d.*")
+    work = carried(df).select("*", digest(inner_name(df, text)).alias("d")).select("*", "d.*")
+    return restored(work, df, "n_tokens", "ids_sha256", "decoded_sha256", "spans_sha256")

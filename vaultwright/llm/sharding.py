@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultwright.llm.frames import stored
+from vaultwright.llm.frames import carried, inner_name, restored, stored
 
 #: A record heavier than this part of a shard is placed on its own; there are
 #: at most ``shards * HEAVY_PARTS`` of them, whatever the input.
@@ -66,11 +66,12 @@ def shard_by_size(records: DataFrame, shards: int, key: str = "key", size: str =
     a long; null keys count as one key, null sizes as 0. An empty table gives no rows.
     """
     spark = records.sparkSession
-    own = [c for c in records.columns]
-    wide = stored(records.select(
+    work = carried(records)
+    own = work.columns
+    wide = stored(work.select(
         *own, F.monotonically_increasing_id().alias("row"),
-        F.coalesce(F.col(key), F.lit(0)).cast("long").alias("range_key"),
-        F.coalesce(F.col(size), F.lit(0)).cast("long").alias("range_size")), "shard-records")
+        F.coalesce(inner_name(records, key), F.lit(0)).cast("long").alias("range_key"),
+        F.coalesce(inner_name(records, size), F.lit(0)).cast("long").alias("range_size")), "shard-records")
     total = wide.agg(F.count("*").alias("n"), F.coalesce(F.sum("range_size"), F.lit(0)).alias("bytes")).first()
     heavy_from = max(1, total["bytes"] // (shards * HEAVY_PARTS)) + 1
     heavy = wide.where(F.col("range_size") >= heavy_from).select("row", F.col("range_size").alias("size")).collect()
@@ -98,7 +99,7 @@ def shard_by_size(records: DataFrame, shards: int, key: str = "key", size: str =
     offset_table = spark.createDataFrame(offsets, "range int, part int, rows_before long, bytes_before long")
 
     ends = np.cumsum(_fill_level(held, light_bytes))
-    cell = Window.partitionBy("range", "part").orderBy("range_key", order, "row")
+    cell = Window.partitionBy("range", "part").orderBy("range_key", inner_name(records, order), "row")
     running = F.sum("range_size").over(cell.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     middle = (F.col("bytes_before") + running) * 2 - F.col("range_size")
     ordered = stored(cells.join(F.broadcast(offset_table), ["range", "part"])
@@ -114,4 +115,4 @@ def shard_by_size(records: DataFrame, shards: int, key: str = "key", size: str =
     placed_table = spark.createDataFrame(placed, "row long, shard int, slot long")
     lights = ordered.join(F.broadcast(first_table), "shard").withColumn("slot", F.col("place") - F.col("first"))
     heavies = wide.where(F.col("range_size") >= heavy_from).join(F.broadcast(placed_table), "row")
-    return lights.select(*own, "shard", "slot").unionByName(heavies.select(*own, "shard", "slot"))
+    return restored(lights.select(*own, "shard", "slot").unionByName(heavies.select(*own, "shard", "slot")), records, "shard", "slot")

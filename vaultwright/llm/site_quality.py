@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.llm.frames import labelled_sample, small_batches
+from vaultwright.llm.frames import carried, inner_name, labelled_sample, restored, small_batches
 from vaultwright.operators.relational import sized_side
 
 #: ASCII classes whose shares of a text's bytes serve as features.
@@ -117,8 +117,8 @@ def classify_by_site(df: DataFrame, model: SurfaceClassifier, host: F.Column, pa
     site's log odds, relative to the global ones, to the text's. Null hosts or
     paths form a group of their own.
     """
-    seen = with_evidence(df, model, text).withColumns({
-        "_host": F.coalesce(host.cast("string"), F.lit("")), "_path": F.coalesce(path.cast("string"), F.lit(""))})
+    seen = with_evidence(carried(df, _host=F.coalesce(host.cast("string"), F.lit("")), _path=F.coalesce(path.cast("string"), F.lit(""))),
+                         model, inner_name(df, text))
     sums = [F.count("*").alias("n"), F.sum("evidence").alias("good")]
     paths = sized_side(seen.groupBy("_host", "_path").agg(*sums))
     hosts = paths.groupBy("_host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
@@ -135,6 +135,6 @@ def classify_by_site(df: DataFrame, model: SurfaceClassifier, host: F.Column, pa
     site_rate = (F.col("_good") - own + by_path * host_rate) / (F.col("_n") - 1 + by_path)
     odds = lambda p: F.log(p / (1 - p))
     score = odds(own) + odds(F.least(F.greatest(F.col("site_rate"), F.lit(0.001)), F.lit(0.999))) - float(np.log(mean / (1 - mean)))
-    return (seen.join(sites, ["_host", "_path"]).withColumn("site_rate", site_rate)
-            .withColumn("quality_score", 1 / (1 + F.exp(-score))).withColumn("accepted", F.col("quality_score") >= threshold)
-            .select(*[F.col(f"`{c}`") for c in df.columns], "evidence", "site_rate", "quality_score", "accepted"))
+    rated = (seen.join(sites, ["_host", "_path"]).withColumn("site_rate", site_rate)
+             .withColumn("quality_score", 1 / (1 + F.exp(-score))).withColumn("accepted", F.col("quality_score") >= threshold))
+    return restored(rated, df, "evidence", "site_rate", "quality_score", "accepted")

@@ -55,7 +55,7 @@ def with_revisits(records: DataFrame, least_bytes: int = 0) -> DataFrame:
     Of equal payloads of at least ``least_bytes``, the greatest page_id keeps the payload.
     Rows that share that id as well all keep it.
     """
-    known = records.withColumns({"payload_digest": payload_digest(F.col("payload")), "payload_bytes": F.length("payload").cast("long")})
+    known = records.select("page_id", "url", "payload").withColumns({"payload_digest": payload_digest(F.col("payload")), "payload_bytes": F.length("payload").cast("long")})
     kept = (known.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest")
             .agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"))
     refers = F.when((F.col("payload_bytes") >= least_bytes) & (F.col("kept") != F.coalesce("page_id", F.col("kept") - 1)), F.col("kept"))
