@@ -37,24 +37,23 @@ def check_unique_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_
     Each key's values are joined into one text with a control character
     (U+0001, which hex hash keys, timestamps and integers never contain), the
     eleven projections are stacked, and a single shuffle counts rows per
-    (table, key columns, key value). Keys that hold appear with zero counts.
+    (number of the declared key, key value). Keys that hold appear with zero counts.
     """
     spark = next(iter(tables.values())).sparkSession
     stacked = []
-    for t, keys in spec.unique_keys:
+    for number, (t, keys) in enumerate(spec.unique_keys):
         not_null = F.lit(True)
         for k in keys:
             not_null = not_null & F.col(k).isNotNull()
         stacked.append(tables[t].where(not_null).select(
-            F.lit(t).alias("table_name"), F.lit(",".join(keys)).alias("key_columns"),
-            F.concat_ws("\u0001", *[F.col(k).cast("string") for k in keys]).alias("_key")))
-    dup = (union_all(*stacked).groupBy("table_name", "key_columns", "_key")
+            F.lit(number).alias("_number"), F.concat_ws("\u0001", *[F.col(k).cast("string") for k in keys]).alias("_key")))
+    dup = (union_all(*stacked).groupBy("_number", "_key")
            .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-           .groupBy("table_name", "key_columns")
+           .groupBy("_number")
            .agg(F.count(F.lit(1)).alias("duplicate_keys"), F.sum(F.col("_n") - 1).alias("excess_rows")))
-    declared = spark.createDataFrame([(t, ",".join(k)) for t, k in spec.unique_keys],
-                                     "table_name string, key_columns string")
-    return declared.join(dup, ["table_name", "key_columns"], "left").select(
+    declared = spark.createDataFrame([(n, t, ",".join(k)) for n, (t, k) in enumerate(spec.unique_keys)],
+                                     "_number int, table_name string, key_columns string")
+    return declared.join(dup, "_number", "left").select(
         "table_name", "key_columns",
         F.coalesce("duplicate_keys", F.lit(0)).cast("bigint").alias("duplicate_keys"),
         F.coalesce("excess_rows", F.lit(0)).cast("bigint").alias("excess_rows"))

@@ -84,24 +84,20 @@ def duplicate_character_records(stg: DataFrame) -> DataFrame:
 
 
 def column_completeness(stg: DataFrame) -> DataFrame:
-    """Per staging column: NULLs, blanks, exact 'unknown' values and distinct values."""
-    aggs = []
-    for c in schemas.STAGING_COLUMNS:
-        col = F.col(c)
-        if c == "id":
-            blank, unknown = F.lit(0).cast("bigint"), F.lit(0).cast("bigint")
-        else:
-            blank = F.count_if(col.isNotNull() & (F.trim(col) == ""))
-            unknown = F.count_if(col == "unknown")
-        aggs += [F.count_if(col.isNull()).alias(f"{c}__null"), blank.alias(f"{c}__blank"),
-                 unknown.alias(f"{c}__unknown"), F.count_distinct(col).alias(f"{c}__distinct")]
-    row = stg.agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("column_name"),
-                        *[F.col(f"{c}__{m}").cast("bigint").alias(n) for m, n in
-                          (("null", "null_count"), ("blank", "blank_count"), ("unknown", "unknown_count"),
-                           ("distinct", "distinct_values"))])
-               for c in schemas.STAGING_COLUMNS]
-    return row.select(F.inline(F.array(*structs)))
+    """Per staging column: NULLs, blanks, exact 'unknown' values and distinct values.
+
+    Each column is read and counted by value on its own, so repeated values
+    collapse before the shuffle and no row is copied per column.
+    """
+    def profile(name: str) -> DataFrame:
+        value = F.col("value")
+        blank, unknown = (F.lit(False), F.lit(False)) if name == "id" else (F.trim(value) == "", value == "unknown")
+        rows = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
+        return stg.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n")).agg(
+            F.lit(name).alias("column_name"), rows(value.isNull()).alias("null_count"), rows(blank).alias("blank_count"),
+            rows(unknown).alias("unknown_count"), F.count(value).alias("distinct_values"))
+
+    return union_all(*[profile(name) for name in schemas.STAGING_COLUMNS])
 
 
 # Staging value -> vault column it is stored in, with the column's varchar limit.
@@ -114,36 +110,28 @@ INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
 def staging_load_blockers(stg: DataFrame) -> DataFrame:
-    """Staging values that would make a load into an empty vault fail."""
-    dup = (stg.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("row_count"))
-           .where(F.col("row_count") > 1)
-           .select(F.lit("duplicate_id").alias("blocker"), F.col("id").cast("string").alias("subject"),
-                   "row_count"))
-    roles = _both_roles(stg).select(normalize_key("raw").alias("norm"), blank_to_null("url").alias("url"))
-    case_variant = (roles.groupBy(F.lower("norm").alias("key"))
-                    .agg(F.count_distinct("norm").alias("_spellings"), F.count(F.lit(1)).alias("row_count"))
-                    .where(F.col("_spellings") >= 2)
-                    .select(F.lit("location_case_variant").alias("blocker"), F.col("key").alias("subject"),
-                            "row_count"))
-    keyed = stg.where(F.col("id").isNotNull())
-    char_counts = keyed.agg(*[F.count_if(too_long(src, n)).alias(col)
-                              for col, (src, n) in _CHARACTER_LIMITS.items()])
-    loc_counts = roles.agg(F.count_if(too_long("norm", 255)).alias("location_business_key"),
-                           F.count_if(too_long("url", 500)).alias("location_url"))
-    species_counts = stg.agg(F.count_if(too_long(normalize_key("species"), 255)).alias("species_business_key"))
-    long_rows = []
-    for counts, cols in ((char_counts, list(_CHARACTER_LIMITS)),
-                         (loc_counts, ["location_business_key", "location_url"]),
-                         (species_counts, ["species_business_key"])):
-        long_rows.append(counts.select(F.inline(F.array(*[
-            F.struct(F.lit("too_long").alias("blocker"), F.lit(c).alias("subject"),
-                     F.col(c).cast("bigint").alias("row_count")) for c in cols]))))
-    # The satellite stores the normalised name as location_name, with the same limit.
-    long_rows.append(loc_counts.select(F.lit("too_long").alias("blocker"), F.lit("location_name").alias("subject"),
-                                       F.col("location_business_key").cast("bigint").alias("row_count")))
-    too_long_rows = union_all(*long_rows).where(F.col("row_count") > 0)
-    out_of_range = (stg.where((F.col("id") < INT_MIN) | (F.col("id") > INT_MAX))
-                    .groupBy("id").agg(F.count(F.lit(1)).alias("row_count"))
-                    .select(F.lit("id_out_of_range").alias("blocker"), F.col("id").cast("string").alias("subject"),
-                            "row_count"))
-    return union_all(dup, case_variant, too_long_rows, out_of_range)
+    """Staging values that would make a load into an empty vault fail.
+
+    Three passes over staging, each on the columns it needs: ids, location spellings, lengths.
+    """
+    ids = stg.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("row_count"))
+    found = F.array_compact(F.array(F.when(F.col("row_count") > 1, "duplicate_id"),
+                                    F.when(~F.col("id").between(INT_MIN, INT_MAX), "id_out_of_range")))
+    bad_ids = ids.select(F.explode(found).alias("blocker"), F.col("id").cast("string").alias("subject"), "row_count")
+
+    spellings = _both_roles(stg).groupBy(normalize_key("raw").alias("norm")).agg(F.count(F.lit(1)).alias("n"))
+    case_variants = (spellings.groupBy(F.lower("norm").alias("subject"))
+                     .agg(F.count(F.lit(1)).alias("_spellings"), F.sum("n").alias("row_count")).where(F.col("_spellings") >= 2)
+                     .select(F.lit("location_case_variant").alias("blocker"), "subject", "row_count"))
+
+    in_either_role = lambda values, n: sum(F.count_if(too_long(v, n)) for v in values)
+    names = in_either_role([normalize_key("origin_name"), normalize_key("location_name")], 255)
+    counts = {column: F.count_if(F.col("id").isNotNull() & too_long(source, n)) for column, (source, n) in _CHARACTER_LIMITS.items()}
+    # The location's satellite stores the normalised name as well, with the hub's limit.
+    counts |= {"location_business_key": names, "location_name": names,
+               "location_url": in_either_role([blank_to_null("origin_url"), blank_to_null("location_url")], 500),
+               "species_business_key": F.count_if(too_long(normalize_key("species"), 255))}
+    lengths = stg.agg(*[count.alias(column) for column, count in counts.items()]).select(F.inline(F.array(*[
+        F.struct(F.lit("too_long").alias("blocker"), F.lit(column).alias("subject"), F.col(column).cast("bigint").alias("row_count"))
+        for column in counts]))).where(F.col("row_count") > 0)
+    return union_all(bad_ids, case_variants, lengths)

@@ -56,14 +56,14 @@ def guard_unique(df: DataFrame, keys: list[str], message: str) -> DataFrame:
                          .otherwise(F.col(first)))
 
 
-def insert_if_absent(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Candidates (one per key) whose key is not stored yet."""
-    return candidates.join(stored.select(key), key, "left_anti")
+def insert_if_absent(candidates: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:
+    """Candidates (one per key) whose key is not stored yet; all of them if ``stored`` is None."""
+    return candidates if stored is None else candidates.join(stored.select(key), key, "left_anti")
 
 
-def append_if_changed(new: DataFrame, stored: DataFrame, key: str, fingerprint: str = "hashdiff") -> DataFrame:
-    """New versions whose (key, fingerprint) pair was never stored, at any time."""
-    return new.join(stored.select(key, fingerprint), [key, fingerprint], "left_anti")
+def append_if_changed(new: DataFrame, stored: DataFrame | None, key: str, fingerprint: str = "hashdiff") -> DataFrame:
+    """New versions whose (key, fingerprint) pair was never stored, at any time; all if ``stored`` is None."""
+    return new if stored is None else new.join(stored.select(key, fingerprint), [key, fingerprint], "left_anti")
 
 
 def staging_hash_keys(stg: DataFrame) -> DataFrame:
@@ -156,10 +156,13 @@ def satellite_character_delta(stg: DataFrame, stored: DataFrame, load_ts, record
         F.col("url").alias("character_url"), "created", "episode")
     # The change test runs on the narrow (key, hashdiff) pairs; the wide
     # attribute columns (episode lists can be long) are then picked up for the
-    # new pairs only, through a broadcast when they are few.
-    pairs = rows.select("character_hash_key", "hashdiff").distinct()
-    new_pairs = sized_side(append_if_changed(pairs, stored, "character_hash_key"))
-    new = rows.join(new_pairs, ["character_hash_key", "hashdiff"], "left_semi")
+    # new pairs only, through a broadcast when they are few. With nothing
+    # stored, every row is new and needs no test.
+    new = rows
+    if stored is not None:
+        pairs = rows.select("character_hash_key", "hashdiff").distinct()
+        new_pairs = sized_side(append_if_changed(pairs, stored, "character_hash_key"))
+        new = rows.join(new_pairs, ["character_hash_key", "hashdiff"], "left_semi")
     if guard:
         new = guard_unique(new, ["character_hash_key"], "two new satellite_character_details versions for one key")
     return conform(with_audit(new, load_ts, record_source), schemas.VAULT["satellite_character_details"])

@@ -43,11 +43,9 @@ def run_warehouse(spark: SparkSession, label: str) -> Warehouse:
     return wh
 
 
-def restored_warehouse(spark: SparkSession, root: str, label: str) -> Warehouse:
-    """A run warehouse holding a copy of the delivered vault, ready for appends."""
-    wh = run_warehouse(spark, label)
-    vault_load.copy_vault(snapshot(spark, root).vault, wh.vault)
-    return wh
+def continued_warehouse(spark: SparkSession, root: str, label: str) -> Warehouse:
+    """A run warehouse whose vault reads the delivered rows in place and takes appends of its own."""
+    return run_warehouse(spark, label).continuing(root)
 
 
 # ---------------------------------------------------------------- marts
@@ -272,14 +270,14 @@ def vault_full_reload(spark: SparkSession, root: str, load_ts=None,
 
 def vault_incremental_load(spark: SparkSession, root: str, load_ts=None,
                            record_source: str = vault_load.DEFAULT_RECORD_SOURCE) -> DataFrame:
-    wh = restored_warehouse(spark, root, "vault")
+    wh = continued_warehouse(spark, root, "vault")
     result = vault_load.incremental_load(staging(spark, root), wh, load_ts, record_source)
     return vault_load.result_frame(spark, result)
 
 
 def vault_load_restart(spark: SparkSession, root: str, load_ts=None,
                        record_source: str = vault_load.DEFAULT_RECORD_SOURCE) -> DataFrame:
-    wh = restored_warehouse(spark, root, "vault")
+    wh = continued_warehouse(spark, root, "vault")
     result = vault_load.resume_load(staging(spark, root), wh, load_ts, record_source)
     return vault_load.result_frame(spark, result, with_added=False)
 
@@ -287,7 +285,7 @@ def vault_load_restart(spark: SparkSession, root: str, load_ts=None,
 def end_to_end_refresh(spark: SparkSession, root: str, load_ts=None,
                        record_source: str = vault_load.DEFAULT_RECORD_SOURCE) -> DataFrame:
     """Runs the refresh; a vault check failure is logged and reported as 'unchanged' rows."""
-    wh = restored_warehouse(spark, root, "refresh")
+    wh = continued_warehouse(spark, root, "refresh")
     return refresh.end_to_end_refresh(pages(spark, root), wh, load_ts, record_source).report
 
 

@@ -53,8 +53,9 @@ def empty_tables(spark: SparkSession) -> dict[str, DataFrame]:
     return {t: spark.createDataFrame([], schemas.VAULT[t]) for t in schemas.VAULT_TABLES}
 
 
-def compute_deltas(stg: DataFrame, stored: dict[str, DataFrame], load_ts, record_source: str) -> dict[str, DataFrame]:
-    """The rows each of the eight loads would append (lazy)."""
+def compute_deltas(stg: DataFrame, stored: dict[str, DataFrame] | None, load_ts, record_source: str) -> dict[str, DataFrame]:
+    """The rows each of the eight loads would append (lazy). ``stored`` is None for an empty vault."""
+    stored = stored or dict.fromkeys(schemas.VAULT_TABLES)
     return {t: CHECKED_DELTA_BUILDERS[t](stg, stored[t], load_ts, record_source) for t in schemas.VAULT_TABLES}
 
 
@@ -68,15 +69,15 @@ def materialize_deltas(spark: SparkSession, deltas: dict[str, DataFrame], folder
 CHECK_SCOPES = ("stored_and_new", "new_only")
 
 
-def prepare_load(stg: DataFrame, stored: dict[str, DataFrame], load_ts, record_source: str,
-                 empty_target: bool = False, check_scope: str = "stored_and_new") -> dict[str, DataFrame]:
+def prepare_load(stg: DataFrame, stored: dict[str, DataFrame] | None, load_ts, record_source: str,
+                 check_scope: str = "stored_and_new") -> dict[str, DataFrame]:
     """Materialised deltas, after the integrity checks. Raises IntegrityError.
 
     ``check_scope`` 'stored_and_new' checks the stored rows plus the new ones;
     'new_only' checks only what the new rows would break, which is the same
     verdict when the stored tables are already valid and avoids aggregating
-    the whole vault. ``empty_target`` says the stored tables are empty, so
-    the deltas alone are checked.
+    the whole vault. ``stored`` is None for an empty vault: every row is new,
+    and the deltas alone are checked.
     """
     if check_scope not in CHECK_SCOPES:
         raise ValueError(f"check_scope must be one of {CHECK_SCOPES}")
@@ -85,7 +86,7 @@ def prepare_load(stg: DataFrame, stored: dict[str, DataFrame], load_ts, record_s
     # source; caching staging would copy far more than the loads read.
     deltas = materialize_deltas(spark, compute_deltas(stg, stored, load_ts, record_source),
                                 work_dir(spark, "vault-deltas"))
-    if empty_target:
+    if stored is None:
         problems = violations(deltas)
     elif check_scope == "new_only":
         problems = new_row_violations(stored, deltas)
@@ -154,8 +155,7 @@ def full_reload(stg: DataFrame, warehouse: Warehouse, load_ts=None,
     empty, and the deltas appended, hubs first.
     """
     load_ts = load_ts or current_load_ts()
-    spark = stg.sparkSession
-    deltas = prepare_load(stg, empty_tables(spark), load_ts, record_source, empty_target=True)
+    deltas = prepare_load(stg, None, load_ts, record_source)
     vault_init(warehouse, reset=True)
     append_in_order(warehouse, deltas)
     counts = table_counts(stored_tables(warehouse.vault))
@@ -174,12 +174,6 @@ def resume_load(stg: DataFrame, warehouse: Warehouse, load_ts=None,
     return incremental_load(stg, warehouse, load_ts, record_source)
 
 
-def copy_vault(source: TableStore, target: TableStore) -> None:
-    """Copy the eight vault tables (a restore from a snapshot), one concurrent Spark job per table."""
-    run_concurrently([lambda t=t: target.overwrite(source.read_or_empty(t, schemas.VAULT[t]), t)
-                      for t in schemas.VAULT_TABLES])
-
-
 def result_frame(spark: SparkSession, result: LoadResult, with_added: bool = True) -> DataFrame:
     if with_added:
         return spark.createDataFrame(result.as_rows(), "table_name string, rows_added bigint, row_count bigint")

@@ -8,7 +8,7 @@ the same way, so one store type serves delivered data and written warehouses.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,20 +48,29 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 @dataclass
 class TableStore:
+    """Tables under ``root``. With ``base``, a folder that is only read, each table continues
+    the one of that name there: reads give the rows of both, and appends go to ``root``.
+    """
+
     spark: SparkSession
     root: str
+    base: str | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
+    def stored_paths(self, name: str) -> list[str]:
+        """Where the table's rows lie; empty if there is no such table."""
+        continued = [f"{self.base}/{name}.parquet"] if self.base else []
+        return [p for p in [*continued, self.path(name)] if path_exists(self.spark, p)]
+
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+        return bool(self.stored_paths(name))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table; with a schema, only its columns, in its order and types."""
-        if schema is not None:
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*(self.stored_paths(name) or [self.path(name)]))
 
     def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
         if self.exists(name):
@@ -74,6 +83,8 @@ class TableStore:
         A failed write leaves the stored table as it was. The replaced version moves to
         ``_replaced`` under the root, where it can be read or cleared away later.
         """
+        if self.base and path_exists(self.spark, f"{self.base}/{name}.parquet"):
+            raise ValueError(f"{name} continues a table that is only read, so it can't be replaced")
         version = uuid.uuid4().hex[:12]
         fresh, kept = f"{self.root}/_fresh/{name}-{version}", f"{self.root}/_replaced/{name}-{version}"
         df.write.parquet(fresh)
@@ -124,6 +135,10 @@ class Warehouse:
         store = TableStore(spark, root.rstrip("/"))
         return cls(store, store, store, store)
 
+    def continuing(self, root: str) -> "Warehouse":
+        """This warehouse with a vault that continues the one delivered under ``root``."""
+        return replace(self, vault=replace(self.vault, base=root.rstrip("/")))
+
     def create_namespaces(self) -> None:
         for store in (self.staging, self.marts, self.vault, self.quarantine):
             make_dirs(store.spark, store.root)
