@@ -9,7 +9,7 @@ from vaultwright.operators.loadable import with_reason
 from vaultwright.plans.publish import publish_named_tables
 from vaultwright.plans.vault_load import empty_tables
 from vaultwright.session import work_dir
-from vaultwright.sources.tables import Warehouse
+from vaultwright.sources.tables import TableStore, Warehouse
 
 
 @pytest.mark.parametrize("store, name", [("staging", "staged_characters"), ("marts", "top_locations"), ("vault", "hub_species")])
@@ -43,3 +43,14 @@ def test_records_that_break_a_constraint_are_set_aside(spark):
     assert got == [(2, "1", "repeated_id"), (3, "1", "too_long:character_name"), (4, "1", "location_case_variant:origin_name"),
                    (2 ** 40, "1", "id_out_of_range")]
     assert with_reason(stg).count() == len(rows)
+
+
+def test_continued_table_reads_both_and_writes_only_its_own(spark):
+    base, own = (work_dir(spark, name) for name in ("base", "own"))
+    TableStore(spark, base).append(spark.range(3), "t")
+    store = TableStore(spark, own, base)
+    store.append(spark.range(3, 5), "t")
+    assert sorted(r["id"] for r in store.read("t").collect()) == [0, 1, 2, 3, 4]
+    assert TableStore(spark, base).read("t").count() == 3
+    with pytest.raises(ValueError):
+        store.overwrite(spark.range(1), "t")
