@@ -90,8 +90,11 @@ def test_encoded_rows_keep_their_columns(odd_docs):
 
 #: Invented for the test: none belongs to anybody.
 PERSONAL = ["4539 1488 0343 6467", "4539148803436467", "+1 (212) 555-0147", "192.0.2.44", "1984-02-29", "29/02/1984", "29.02.1984",
-            "anna.b-77@mail.example.com", "24be64439e3e49cf46b2d7c90f3602a3d0b907ff"]
-HARMLESS = ["1234567890123456", "1984-02-31", "999.1.2.3", "1.2.3.4.5", "12-34", "@home", "version 3.11", "0000-00-00"]
+            "anna.b-77@mail.example.com", "24be64439e3e49cf46b2d7c90f3602a3d0b907ff",
+            "743 555 3824", "+1 743 555 3824", "+17435553824", "17435553824", "7435553824", "(743)5553824", "(743)-555-3824", "743-5553824",
+            "03/25/1984"]
+HARMLESS = ["1234567890123456", "1984-02-31", "999.1.2.3", "1.2.3.4.5", "12-34", "@home", "version 3.11", "0000-00-00",
+            "1.4142135623", "0.7435553824", "0.17435553824", "7435553824.5", "1435553824", "743 155 3824", "02/30/1984", "13/25/1984"]
 
 
 def test_pseudonyms_keep_format_and_link_equal_values(spark):
@@ -108,6 +111,15 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
         assert out[i]["text"] == text and out[i]["n_replaced"] == 0
 
 
+def test_a_value_has_one_pseudonym_however_it_is_written(spark):
+    """The values are invented for the test."""
+    text = "+1 (743) 555-3824; 743 555 3824; 7435553824; 1984-03-25; 03/25/1984; 25.03.1984"
+    out = pseudonyms.pseudonymise(spark.createDataFrame([(text,)], "text string"), "k").first()["text"].split("; ")
+    assert len({re.sub("[^0-9]", "", v)[-10:] for v in out[:3]}) == 1
+    year, month, day = out[3].split("-")
+    assert out[4:] == [f"{month}/{day}/{year}", f"{day}.{month}.{year}"]
+
+
 def test_number_permutation_is_one_to_one(spark):
     out = spark.range(17 * 23).select(pseudonyms.permute_number(F.col("id"), (17, 23), "k", "t").alias("v"))
     assert sorted(r["v"] for r in out.collect()) == list(range(17 * 23))

@@ -16,7 +16,11 @@ ROUNDS = 8
 #: Where a match may begin and end: not inside a longer word or number.
 BEFORE, AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-PHONE = r"(?<![\p{L}\p{N}+])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}" + AFTER
+#: A decimal number whose ten or so digits would read as a phone number.
+DECIMAL = r"(?:(?<=[0-9]\.)[0-9]{10}|1\.[0-9]{10}|[0-9]{10,11}\.[0-9])"
+#: Brackets or marks tell a phone number; without them, area code and exchange must be valid ones.
+PHONE = (r"(?<![\p{L}\p{N}+])(?!" + DECIMAL + r")(?:\+?1[ .-]?)?(?:(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
+         r"|(?:\([2-9][0-9]{2}\)|[2-9][0-9]{2})[ .-]?[2-9][0-9]{2}[ .-]?[0-9]{4})" + AFTER)
 CARD = BEFORE + r"(?:[0-9]{4}[ -]){3}[0-9]{1,7}" + AFTER + "|" + BEFORE + r"[0-9]{13,19}" + AFTER
 ADDRESS = r"(?<![\p{L}\p{N}.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[\p{L}\p{N}])"
 DATE = BEFORE + r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./])[0-9]{2}\1[0-9]{4})" + AFTER
@@ -108,7 +112,10 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date_formats(value: Column) -> list[tuple[Column, str]]:
-    return [(value.rlike("^[0-9]{4}-"), "yyyy-MM-dd"), (value.contains("/"), "dd/MM/yyyy"), (value.contains("."), "dd.MM.yyyy")]
+    """Slashed dates are day first, unless their second number can only be a day."""
+    slashed, month_first = value.contains("/"), F.substring(value, 4, 2) > "12"
+    return [(value.rlike("^[0-9]{4}-"), "yyyy-MM-dd"), (slashed & ~month_first, "dd/MM/yyyy"), (slashed & month_first, "MM/dd/yyyy"),
+            (value.contains("."), "dd.MM.yyyy")]
 
 
 def _day(value: Column) -> Column:
@@ -152,10 +159,11 @@ def pseudonym(value: Column, kind: Column, key: str) -> Column:
 def pseudonymise(df: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``df`` with personal data in ``text`` exchanged, and ``n_replaced``, how many values were.
 
-    Covers e-mail names, North American phone numbers, card numbers with a
-    valid checksum, IPv4 addresses, dates from 1900 to 2099 and hexadecimal
-    secrets. Everything between the values stays. Null
-    and empty texts stay as they are, with 0.
+    Covers e-mail names, North American phone numbers (parts joined by a space,
+    dot, hyphen or nothing), card numbers with a valid checksum, IPv4 addresses,
+    hexadecimal secrets and dates from 1900 to 2099, written year first with
+    hyphens, day first with dots, or either day or month first with slashes.
+    Everything between the values stays. Null and empty texts stay as they are, with 0.
     """
     name = inner_name(df, text)
     source = F.col(name)
