@@ -247,6 +247,18 @@ def test_proximity_matches_are_reported_apart(spark):
     assert not out["contaminated"] and out["n_near"] == 1
 
 
+def test_proximity_matches_whichever_words_were_exchanged(spark):
+    """Copies with one or two words exchanged, made up for the test; with three it is no match."""
+    item = "amber birch cedar delta ember fjord grove heath inlet jetty".split()
+    without = lambda *gone: " ".join("changed" if k in gone else w for k, w in enumerate(item))
+    pairs = [(a, b) for a in range(10) for b in range(a, 10)]
+    docs = [(i, without(a, b), 1) for i, (a, b) in enumerate(pairs)]
+    docs += [(100, without(0, 1, 2), 0), (101, " ".join(item), 0), (102, without(0) + " and so on " + without(4, 9), 2)]
+    out = decontamination.contamination(spark.createDataFrame([d[:2] for d in docs], "doc_id long, text string"),
+                                        spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r["doc_id"]: (r["n_near"], r["contaminated"]) for r in out.collect()} == {i: (n, i == 101) for i, _, n in docs}
+
+
 # ---------------------------------------------------------------- near copies
 
 

@@ -1,7 +1,7 @@
 """Benchmark passages in training documents, found with a positional inverted index.
 
 DataFrame functions only. The index holds postings (term, document, position)
-of the rarest terms of the benchmark's windows; a posting also carries the
+of the rarest terms of each benchmark window; a posting also carries the
 few words around it, so that a whole window is matched at its place.
 """
 
@@ -73,12 +73,18 @@ def document_frequency(documents: DataFrame, terms: DataFrame, text: str = "text
         "term", F.coalesce("n", F.lit(0)).alias("documents"))
 
 
-def anchored(windows: DataFrame, frequency: DataFrame) -> DataFrame:
-    """Windows with their rarest term and its offset (``term``, ``offset``)."""
+def anchored(windows: DataFrame, frequency: DataFrame, near_terms: int) -> DataFrame:
+    """A row for each window and anchor (``key``, ``offset``, ``term``): its rarest different terms.
+
+    There is one more than may be missing in a proximity match, so each match has an anchor. A window
+    with too few terms for one has its rarest only.
+    """
     keyed = windows.withColumn("key", F.xxhash64("window"))
-    placed = keyed.select("key", F.posexplode("window").alias("offset", "term")).join(frequency, "term")
-    rarest = placed.groupBy("key").agg(F.min(F.struct("documents", "offset", "term")).alias("r")).select("key", "r.offset", "r.term")
-    return keyed.join(rarest, "key").drop("key")
+    terms = F.transform(F.array_distinct("window"), lambda t: F.struct((F.array_position("window", t) - 1).cast("int").alias("offset"), t.alias("term")))
+    placed = keyed.select("key", F.inline(terms)).join(frequency, "term")
+    ranked = placed.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("documents", "offset", "term"))).alias("r"))
+    rarest = ranked.select("key", F.explode(F.slice("r", F.lit(1), F.greatest(F.size("r") - near_terms + 1, F.lit(1)))).alias("r"))
+    return keyed.join(rarest.select("key", "r.offset", "r.term"), "key")
 
 
 def postings(documents: DataFrame, terms: DataFrame, keep: list[str], text: str = "text", size: int = WINDOW) -> DataFrame:
@@ -100,13 +106,14 @@ def postings(documents: DataFrame, terms: DataFrame, keep: list[str], text: str
 
 def window_matches(documents: DataFrame, windows: DataFrame, keep: list[str], text: str = "text", size: int = WINDOW,
                    near_terms: int = 8) -> DataFrame:
-    """Per document and match: ``keep``, ``n_words``, ``start``, ``length``, ``items`` and ``exact``.
+    """Per document and match: ``keep``, ``n_words``, ``key`` of the window, ``start``, ``length``, ``items`` and ``exact``.
 
     An exact match has all words of a window in order. A proximity match has at least ``near_terms`` of its
-    different words within reach of the rarest one. Documents without a match have a row with nulls.
+    different words within reach of one of its anchors, whichever words are missing. Each anchor gives its own
+    row. Documents without a match have a row with nulls.
     """
     vocabulary = windows.select(F.explode("window").alias("term")).distinct()
-    index = stored(anchored(windows, document_frequency(documents, vocabulary, text)), "benchmark-windows")
+    index = stored(anchored(windows, document_frequency(documents, vocabulary, text), near_terms), "benchmark-windows")
     found = postings(documents, index.select("term").distinct(), keep, text, size)
     start = F.col("position") - F.col("offset")
     length = F.size("window")
@@ -114,25 +121,41 @@ def window_matches(documents: DataFrame, windows: DataFrame, keep: list[str], te
     near = F.size(F.array_intersect("around", "window")) >= near_terms
     joined = found.withColumn("term", F.coalesce("term", F.concat(F.lit(" "), F.xxhash64(*keep).cast("string")))).join(index, "term", "left")
     hit = F.when(F.col("window").isNotNull() & (exact | near), F.struct(
-        start.alias("start"), length.alias("length"), F.col("items"), exact.alias("exact")))
+        F.col("key"), start.alias("start"), length.alias("length"), F.col("items"), exact.alias("exact")))
     return joined.select(*keep, "n_words", hit.alias("m")).select(*keep, "n_words", "m.*")
 
 
+def _near_places(matches: Column) -> Column:
+    """How many places of ``matches`` (key, start, length, exact) have proximity matches only.
+
+    Matches of one window that start less than its length apart are one place.
+    """
+    start = F.struct(F.lit(None).cast("long").alias("key"), F.lit(0).alias("until"), F.lit(0).alias("near"), F.lit(0).cast("long").alias("n"))
+
+    def step(s: Column, m: Column) -> Column:
+        same = s["key"].eqNullSafe(m["key"]) & (m["start"] < s["until"])
+        return F.struct(m["key"].alias("key"), F.when(same & ~m["exact"], s["until"]).otherwise(m["start"] + m["length"]).alias("until"),
+                        F.when(m["exact"], 0).when(same, s["near"]).otherwise(1).alias("near"),
+                        F.when(same, s["n"]).otherwise(s["n"] + s["near"]).alias("n"))
+
+    return F.aggregate(F.array_sort(matches), start, step, lambda s: s["n"] + s["near"])
+
+
 def contamination(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", size: int = WINDOW) -> DataFrame:
     """One row per document: id, n_words, n_hit, n_items, items, n_near, contaminated.
 
     ``n_hit`` counts words inside any occurrence of a benchmark window, ``items`` are the ids (as strings,
-    sorted) of the benchmark rows concerned, ``n_near`` counts proximity matches. Rows with the same
-    id and text count as one document.
+    sorted) of the benchmark rows concerned, ``n_near`` counts proximity matches, each window once
+    at each place. Rows with the same id and text count as one document.
     """
     keyed = documents.select(F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("content"))
     found = window_matches(keyed, benchmark_windows(benchmark, size=size), ["id", "content"], "text", size)
-    hit = F.when(F.col("exact"), F.struct("start", "length"))
+    match = F.when(F.col("exact").isNotNull(), F.struct("key", "start", "length", "exact"))
     gathered = found.groupBy("id", "content").agg(
-        F.max("n_words").alias("n_words"), F.collect_set(hit).alias("hits"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.when(F.col("exact"), F.col("items")))))).alias("items"),
-        F.count(F.when(~F.col("exact"), 1)).alias("n_near"))
+        F.max("n_words").alias("n_words"), F.collect_set(match).alias("matches"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.when(F.col("exact"), F.col("items")))))).alias("items"))
+    gathered = gathered.withColumn("hits", F.filter("matches", lambda m: m["exact"]))
     covered = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + h["length"] - 1))))
     return gathered.select(
         F.col("id").alias(id), "n_words", F.size(covered).cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
-        "items", "n_near", (F.size("hits") > 0).alias("contaminated"))
+        "items", _near_places(F.col("matches")).alias("n_near"), (F.size("hits") > 0).alias("contaminated"))
