@@ -240,6 +240,16 @@ def test_contamination_equals_scanning_every_window(spark, odd_docs):
         assert (got["n_words"], got["n_hit"], got["items"], got["contaminated"]) == (len(w), len(hit), sorted(found), bool(hit))
 
 
+def test_each_row_has_a_result_even_if_repeated(spark):
+    item = "amber birch cedar delta ember fjord grove heath inlet jetty"
+    near = item.replace("cedar", "changed")
+    docs = [(1, near), (1, near), (None, near), (None, near), (None, item), (2, None), (2, None), (2, ""), (3, "x"), (3, "x")]
+    out = decontamination.contamination(spark.createDataFrame(docs, "doc_id long, text string"),
+                                        spark.createDataFrame([(1, item)], "item_id long, text string"))
+    found = [(r["doc_id"] or 0, r["n_near"], r["contaminated"]) for r in out.collect()]
+    assert sorted(found) == sorted((i or 0, int(t == near), t == item) for i, t in docs)
+
+
 def test_proximity_matches_are_reported_apart(spark):
     item = "amber birch cedar delta ember fjord grove heath inlet jetty"
     near = "amber birch cedar delta ember fjord heath grove inlet jetty"

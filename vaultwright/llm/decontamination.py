@@ -91,7 +91,7 @@ def postings(documents: DataFrame, terms: DataFrame, keep: list[str], text: str
     """``keep`` columns, ``n_words`` and per posting ``term``, ``position``, ``first`` and ``around``.
 
     ``around`` are the words from position ``first`` on that a window of ``size`` words through the posting
-    can reach. Documents without postings have one row with nulls there.
+    can reach. Each document has one more row, with nulls there.
     """
     marks, slots = _filter_of(terms)
     split = documents.select(*keep, words(F.col(text)).alias("w"))
@@ -101,7 +101,8 @@ def postings(documents: DataFrame, terms: DataFrame, keep: list[str], text: str
         F.transform(F.slice("w", F.greatest(i - size + 1, F.lit(0)) + 1, F.lit(2 * size - 1)), lowered).alias("around"))
     found = split.select(*keep, F.size("w").cast("long").alias("n_words"),
                          F.when(F.size("w") > 0, F.transform(places, around)).alias("found"))
-    return found.select(*keep, "n_words", F.explode_outer("found").alias("p")).select(*keep, "n_words", "p.*")
+    rows = F.array_append(F.coalesce("found", F.array()), F.lit(None))
+    return found.select(*keep, "n_words", F.explode(rows).alias("p")).select(*keep, "n_words", "p.*")
 
 
 def window_matches(documents: DataFrame, windows: DataFrame, keep: list[str], text: str = "text", size: int = WINDOW,
@@ -110,7 +111,7 @@ def window_matches(documents: DataFrame, windows: DataFrame, keep: list[str], te
 
     An exact match has all words of a window in order. A proximity match has at least ``near_terms`` of its
     different words within reach of one of its anchors, whichever words are missing. Each anchor gives its own
-    row. Documents without a match have a row with nulls.
+    row. Each document has exactly one row with ``own``, which is no match and has nulls.
     """
     vocabulary = windows.select(F.explode("window").alias("term")).distinct()
     index = stored(anchored(windows, document_frequency(documents, vocabulary, text), near_terms), "benchmark-windows")
@@ -122,7 +123,7 @@ def window_matches(documents: DataFrame, windows: DataFrame, keep: list[str], te
     joined = found.withColumn("term", F.coalesce("term", F.concat(F.lit(" "), F.xxhash64(*keep).cast("string")))).join(index, "term", "left")
     hit = F.when(F.col("window").isNotNull() & (exact | near), F.struct(
         F.col("key"), start.alias("start"), length.alias("length"), F.col("items"), exact.alias("exact")))
-    return joined.select(*keep, "n_words", hit.alias("m")).select(*keep, "n_words", "m.*")
+    return joined.select(*keep, "n_words", F.col("position").isNull().alias("own"), hit.alias("m")).select(*keep, "n_words", "own", "m.*")
 
 
 def _near_places(matches: Column) -> Column:
@@ -142,20 +143,21 @@ def _near_places(matches: Column) -> Column:
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", size: int = WINDOW) -> DataFrame:
-    """One row per document: id, n_words, n_hit, n_items, items, n_near, contaminated.
+    """One row per row of ``documents``: id, n_words, n_hit, n_items, items, n_near, contaminated.
 
     ``n_hit`` counts words inside any occurrence of a benchmark window, ``items`` are the ids (as strings,
     sorted) of the benchmark rows concerned, ``n_near`` counts proximity matches, each window once
-    at each place. Rows with the same id and text count as one document.
+    at each place. Rows with the same id and text are examined together and have equal results.
     """
     keyed = documents.select(F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("content"))
     found = window_matches(keyed, benchmark_windows(benchmark, size=size), ["id", "content"], "text", size)
     match = F.when(F.col("exact").isNotNull(), F.struct("key", "start", "length", "exact"))
     gathered = found.groupBy("id", "content").agg(
-        F.max("n_words").alias("n_words"), F.collect_set(match).alias("matches"),
+        F.max("n_words").alias("n_words"), F.count_if("own").alias("rows"), F.collect_set(match).alias("matches"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.when(F.col("exact"), F.col("items")))))).alias("items"))
     gathered = gathered.withColumn("hits", F.filter("matches", lambda m: m["exact"]))
     covered = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + h["length"] - 1))))
-    return gathered.select(
-        F.col("id").alias(id), "n_words", F.size(covered).cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+    results = gathered.select(
+        "rows", F.col("id").alias(id), "n_words", F.size(covered).cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         "items", _near_places(F.col("matches")).alias("n_near"), (F.size("hits") > 0).alias("contaminated"))
+    return results.select("*", F.explode(F.sequence(F.lit(1).cast("long"), "rows")).alias("copy")).drop("rows", "copy")
