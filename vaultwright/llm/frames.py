@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultwright.session import work_dir
@@ -34,6 +34,24 @@ def restored(work: DataFrame, df: DataFrame, *added: str) -> DataFrame:
     return work.select(*[F.col(inner_name(df, c)).alias(c) for c in df.columns if c.lower() not in replaced], *added)
 
 
+def placed(df: DataFrame, *order: Column) -> DataFrame:
+    """``df`` with ``place``, each row's position (from 0) in the given order of all rows.
+
+    Ranges of the order are sorted side by side; only their row counts reach the driver. ``df`` should be a
+    stored table, since it is read twice. Rows equal in the order share it in a fixed, unspecified way.
+    """
+    keys = [*order, F.xxhash64(*df.columns)]
+    ranges = df.repartitionByRange(*keys).sortWithinPartitions(*keys).select(
+        "*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("place"))
+    ranges = stored(ranges, "placed")
+    before, first = [], 0
+    for r in sorted(ranges.groupBy("_range").count().collect()):
+        before.append((r["_range"], first))
+        first += r["count"]
+    offsets = df.sparkSession.createDataFrame(before, "_range int, _first long")
+    return ranges.join(F.broadcast(offsets), "_range").withColumn("place", F.col("place") + F.col("_first")).drop("_range", "_first")
+
+
 def stratified_sample(df: DataFrame, column: str, per_value: int, seed: int = 7) -> tuple[DataFrame, dict]:
     """About ``per_value`` random rows for each non-null value of ``column``, and each value's count in ``df``."""
     counts = {r[column]: r["count"] for r in df.where(F.col(column).isNotNull()).groupBy(column).count().collect()}

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultwright.llm import (decontamination, language_id, maxscore_search, pseudonyms, sentencepiece_codec, sharding,
-                             simhash_dedup, site_quality, toxicity, warc_archive)
+from vaultwright.llm import (credential_scan, decontamination, importance_resampling, language_id, maxscore_search,
+                             pseudonyms, sentencepiece_codec, sharding, simhash_dedup, site_quality, toxicity, warc_archive)
 from vaultwright.llm.frames import id_remainder
 from vaultwright.session import work_dir
 
@@ -105,3 +105,20 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document from its text and its site."""
     docs = table(spark, root, "documents").select("doc_id", "text", "source", "lang")
     return site_quality_of(spark, docs, root).drop("text")
+
+
+def importance_sampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The tenth of the documents whose words are likest the benchmark's, drawn with seeded noise."""
+    return importance_resampling.resample(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def documents_with_credentials(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document: how many of each strong kind, and where all of them lie."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    found = credential_scan.find_credentials(docs)
+    strong = [part.kind for part in credential_scan.STRONG]
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("credentials", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in strong],
+        F.sha2(listed(F.filter("credentials", lambda s: s["kind"].isin(strong))), 256).alias("base_sha256"), listed(F.col("credentials")).alias("spans"))
