@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.sql import types as T
+
 from vaultwright import schemas
 
 
@@ -35,6 +37,28 @@ class VaultSpec:
         return [f.name for f in self.tables[table].fields]
 
 
+def spec_by_names(tables: dict[str, T.StructType]) -> VaultSpec:
+    """The constraints that follow from the tables' names and columns.
+
+    Tables are ``hub_<entity>``, ``satellite_...`` and ``link_...``, in load order, each with its own hash key
+    first. In satellites and links, ``<entity>_hash_key`` refers to that entity's hub, if it is among the tables.
+    """
+    unique, required, references = [], [], []
+    for name, schema in tables.items():
+        columns = [f.name for f in schema.fields]
+        if name.startswith("hub_"):
+            unique += [(name, (columns[0],)), (name, (columns[1],))]
+        else:
+            unique.append((name, (columns[0], "load_timestamp") if name.startswith("satellite_") else (columns[0],)))
+            references += [ForeignKey(name, c, hub, c) for c in columns for hub in [f"hub_{c.removesuffix('_hash_key')}"]
+                           if c.endswith("_hash_key") and hub in tables]
+        filled = (columns[0], "load_timestamp", "record_source", "hashdiff") if name.startswith("satellite_") else columns
+        required += [(name, c) for c in filled]
+    return VaultSpec(tables=tables, load_order=tuple(tables), unique_keys=tuple(unique), required=tuple(required),
+                     foreign_keys=tuple(references), max_lengths=tuple((t, "record_source", 100) for t in tables),
+                     hubs=tuple(t for t in tables if t.startswith("hub_")))
+
+
 def _character_vault() -> VaultSpec:
     hubs = ("hub_character", "hub_location", "hub_species")
     links = ("link_character_origin", "link_character_current_location", "link_character_species")

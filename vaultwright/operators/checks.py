@@ -86,28 +86,31 @@ def check_foreign_key(child: DataFrame, child_col: str, parent: DataFrame, paren
     return child.select(child_col).where(F.col(child_col).isNotNull()).join(keys, child_col, "left_anti")
 
 
-def check_foreign_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT) -> DataFrame:
-    """All references checked in one anti join.
+def referring_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT) -> DataFrame:
+    """Every declared reference's distinct values (``_key``) with their number of rows (``_n``).
 
-    Child values are tagged with their parent table, parent keys likewise,
-    and one join on (parent table, key) finds every orphan; references that
-    hold report zero.
+    Rows are counted per value first (hot keys collapse map-side), so a join sees each value once
+    however many rows hold it.
     """
-    spark = next(iter(tables.values())).sparkSession
     children = union_all(*[
         tables[fk.child_table].where(F.col(fk.child_column).isNotNull()).select(
             F.lit(fk.child_table).alias("child_table"), F.lit(fk.child_column).alias("child_column"),
             F.lit(fk.parent_table).alias("parent_table"), F.col(fk.child_column).cast("string").alias("_key"))
         for fk in spec.foreign_keys])
-    parent_keys = {(fk.parent_table, fk.parent_column) for fk in spec.foreign_keys}
-    parents = union_all(*[
-        tables[t].select(F.lit(t).alias("parent_table"), F.col(c).cast("string").alias("_key"))
-        for t, c in sorted(parent_keys)])
-    # Child rows are counted per key first (hot keys collapse map-side), so the
-    # anti join sees each distinct key once however many rows point to it.
-    per_key = children.groupBy("child_table", "child_column", "parent_table", "_key").agg(
-        F.count(F.lit(1)).alias("_n"))
-    orphans = (per_key.join(parents.distinct(), ["parent_table", "_key"], "left_anti")
+    return children.groupBy("child_table", "child_column", "parent_table", "_key").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def referred_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT) -> DataFrame:
+    """The distinct keys (``parent_table``, ``_key``) that references can point to."""
+    keys = {(fk.parent_table, fk.parent_column) for fk in spec.foreign_keys}
+    return union_all(*[tables[t].select(F.lit(t).alias("parent_table"), F.col(c).cast("string").alias("_key"))
+                       for t, c in sorted(keys)]).distinct()
+
+
+def check_foreign_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT) -> DataFrame:
+    """All references checked in one anti join on (parent table, key); those that hold report zero."""
+    spark = next(iter(tables.values())).sparkSession
+    orphans = (referring_keys(tables, spec).join(referred_keys(tables, spec), ["parent_table", "_key"], "left_anti")
                .groupBy("child_table", "child_column").agg(F.sum("_n").alias("orphan_rows")))
     declared = spark.createDataFrame([(fk.child_table, fk.child_column, fk.parent_table) for fk in spec.foreign_keys],
                                      "child_table string, child_column string, parent_table string")

@@ -1,41 +1,66 @@
-"""Splits staging rows into those the vault can take together and those to set aside, with the reason."""
+"""Judges which staging rows the vault can take together, with every reason against the others."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.functions.keys import blank_to_null, fold_key, hashdiff, normalize_key
+from vaultwright import schemas
+from vaultwright.functions.keys import blank_to_null, fold_key, normalize_key
 from vaultwright.operators.profiling import _CHARACTER_LIMITS, INT_MAX, INT_MIN, too_long
-from vaultwright.operators.relational import explode_roles
-from vaultwright.operators.vault import CHARACTER_ATTRIBUTES
+from vaultwright.operators.relational import explode_roles, sized_side
 
+REASONS = ("repeated_row", "duplicate_id", "location_case_variant", "too_long", "id_out_of_range")
 
-def with_reason(stg: DataFrame) -> DataFrame:
-    """``stg`` with ``reason``: NULL if the row can be loaded along with the other such rows.
 
-    Set aside are ids beyond 32 bits, texts over their column's limit, all but one of the rows
-    that share an id, and rows that spell a location in another case than most rows do.
+def _has_long_value() -> Column:
+    """A value over the limit of a vault column it feeds. Character attributes feed none without an id."""
+    attributes = [too_long(source, n) for source, n in _CHARACTER_LIMITS.values()]
+    places = [too_long(normalize_key(c), 255) for c in ("origin_name", "location_name", "species")]
+    places += [too_long(blank_to_null(c), 500) for c in ("origin_url", "location_url")]
+    return (F.col("id").isNotNull() & F.greatest(*[F.coalesce(a, F.lit(False)) for a in attributes])) | F.greatest(
+        *[F.coalesce(p, F.lit(False)) for p in places])
+
+
+def _with_repeats(stg: DataFrame) -> DataFrame:
+    """``stg`` with ``copy``, which counts the equal rows of an id, and ``several``: whether the id has different rows.
+
+    Only rows of repeated ids are grouped; the others pass through where they are.
+    """
+    counts = stg.where("id IS NOT NULL").groupBy("id").count().where("count > 1")
+    repeated = sized_side(counts.select("id"))
+    once = stg.join(repeated, "id", "left_anti").withColumns({"copy": F.lit(1).cast("bigint"), "several": F.lit(False)})
+    distinct = stg.join(repeated, "id", "left_semi").groupBy(*schemas.STAGING_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
+    several = sized_side(distinct.groupBy("id").count().where("count > 1").select("id", F.lit(True).alias("several")))
+    again = distinct.join(several, "id", "left").select(
+        *schemas.STAGING_COLUMNS, F.explode(F.sequence(F.lit(1).cast("bigint"), "rows")).alias("copy"), F.coalesce("several", F.lit(False)).alias("several"))
+    return once.select(*again.columns).unionByName(again)
+
+
+def _rejected_spellings(rows: DataFrame) -> DataFrame:
+    """Location names that differ only in case from one that occurs more often, or as often and is smaller."""
+    names = explode_roles(rows, {"o": {"key": fold_key("origin_name"), "spelling": normalize_key("origin_name")},
+                                 "c": {"key": fold_key("location_name"), "spelling": normalize_key("location_name")}})
+    used = names.groupBy("key", "spelling").count()
+    best = used.groupBy("key").agg(F.min(F.struct(-F.col("count"), "spelling"))["spelling"].alias("best"), F.count(F.lit(1)).alias("n"))
+    return used.join(best.where("n > 1"), "key").where("spelling <> best").select("spelling")
+
+
+def with_reasons(stg: DataFrame) -> DataFrame:
+    """``stg`` with ``reasons``, an array that is empty for rows the vault can take along with the other such rows.
+
+    Of equal rows with an id one stays, and the others are 'repeated_row'. Every other reason is judged on its own
+    over all rows that stay: 'duplicate_id' for all rows of an id that has different ones,
+    'location_case_variant', 'too_long' and 'id_out_of_range' (beyond 32 bits).
     """
-    texts = [(c, source, n) for c, (source, n) in _CHARACTER_LIMITS.items()]
-    texts += [("origin_name", normalize_key("origin_name"), 255), ("location_name", normalize_key("location_name"), 255),
-              ("origin_url", blank_to_null("origin_url"), 500), ("location_url", blank_to_null("location_url"), 500),
-              ("species", normalize_key("species"), 255)]
-    value = F.coalesce(F.when(~F.col("id").between(INT_MIN, INT_MAX), F.lit("id_out_of_range")),
-                       *[F.when(too_long(source, n), F.lit(f"too_long:{c}")) for c, source, n in texts])
-    valued = stg.withColumn("reason", value)
-
-    usable = valued.where("reason IS NULL")
-    spellings = explode_roles(usable, {"o": {"key": fold_key("origin_name"), "spelling": normalize_key("origin_name")},
-                                       "c": {"key": fold_key("location_name"), "spelling": normalize_key("location_name")}})
-    clashes = (spellings.groupBy("key", "spelling").count().groupBy("key")
-               .agg(F.min(F.struct(-F.col("count"), "spelling"))["spelling"].alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    marked = _with_repeats(stg)
+    rejected = sized_side(_rejected_spellings(marked.where("copy = 1")))
     for role in ("origin_name", "location_name"):
-        side = clashes.select(F.col("key").alias("_key"), F.col("kept").alias("_kept"))
-        usable = usable.join(side, fold_key(role) == F.col("_key"), "left").withColumn("reason", F.coalesce(
-            "reason", F.when(normalize_key(role) != F.col("_kept"), F.lit(f"location_case_variant:{role}")))).drop("_key", "_kept")
-
-    order = Window.partitionBy("id").orderBy(F.col("reason").isNotNull(), F.desc_nulls_last("created"), hashdiff(*CHARACTER_ATTRIBUTES))
-    named = usable.where("id IS NOT NULL").withColumn("_n", F.row_number().over(order)).withColumn(
-        "reason", F.coalesce("reason", F.when(F.col("_n") > 1, F.lit("repeated_id")))).drop("_n")
-    return valued.where("reason IS NOT NULL").unionByName(named).unionByName(usable.where("id IS NULL"))
+        variant = rejected.select(F.col("spelling").alias(f"{role}_variant"))
+        marked = marked.join(variant, normalize_key(role) == F.col(f"{role}_variant"), "left")
+    found = {"duplicate_id": F.col("several"),
+             "location_case_variant": F.col("origin_name_variant").isNotNull() | F.col("location_name_variant").isNotNull(),
+             "too_long": _has_long_value(), "id_out_of_range": ~F.col("id").between(INT_MIN, INT_MAX)}
+    reasons = F.when(F.col("copy") > 1, F.array(F.lit("repeated_row"))).otherwise(
+        F.array_compact(F.array(*[F.when(condition, name) for name, condition in found.items()])))
+    return marked.select(*schemas.STAGING_COLUMNS, reasons.alias("reasons"))

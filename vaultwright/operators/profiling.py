@@ -119,7 +119,9 @@ def staging_load_blockers(stg: DataFrame) -> DataFrame:
                                     F.when(~F.col("id").between(INT_MIN, INT_MAX), "id_out_of_range")))
     bad_ids = ids.select(F.explode(found).alias("blocker"), F.col("id").cast("string").alias("subject"), "row_count")
 
-    spellings = _both_roles(stg).groupBy(normalize_key("raw").alias("norm")).agg(F.count(F.lit(1)).alias("n"))
+    urls = _both_roles(stg).groupBy(normalize_key("raw").alias("norm"), blank_to_null("url").alias("url")).agg(F.count(F.lit(1)).alias("n"))
+    # The vault keeps the greatest URL of a name; its occurrences are at fault if it is too long.
+    spellings = urls.groupBy("norm").agg(F.sum("n").alias("n"), F.max(F.struct("url", F.col("n").alias("uses"))).alias("kept"))
     case_variants = (spellings.groupBy(F.lower("norm").alias("subject"))
                      .agg(F.count(F.lit(1)).alias("_spellings"), F.sum("n").alias("row_count")).where(F.col("_spellings") >= 2)
                      .select(F.lit("location_case_variant").alias("blocker"), "subject", "row_count"))
@@ -129,9 +131,10 @@ def staging_load_blockers(stg: DataFrame) -> DataFrame:
     counts = {column: F.count_if(F.col("id").isNotNull() & too_long(source, n)) for column, (source, n) in _CHARACTER_LIMITS.items()}
     # The location's satellite stores the normalised name as well, with the hub's limit.
     counts |= {"location_business_key": names, "location_name": names,
-               "location_url": in_either_role([blank_to_null("origin_url"), blank_to_null("location_url")], 500),
                "species_business_key": F.count_if(too_long(normalize_key("species"), 255))}
     lengths = stg.agg(*[count.alias(column) for column, count in counts.items()]).select(F.inline(F.array(*[
         F.struct(F.lit("too_long").alias("blocker"), F.lit(column).alias("subject"), F.col(column).cast("bigint").alias("row_count"))
         for column in counts]))).where(F.col("row_count") > 0)
-    return union_all(bad_ids, case_variants, lengths)
+    long_urls = (spellings.where(too_long(F.col("kept.url"), 500)).agg(F.sum("kept.uses").alias("row_count")).where("row_count > 0")
+                 .select(F.lit("too_long").alias("blocker"), F.lit("location_url").alias("subject"), "row_count"))
+    return union_all(bad_ids, case_variants, lengths, long_urls)

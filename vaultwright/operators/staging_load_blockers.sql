@@ -17,7 +17,8 @@ WITH roles AS (
     UNION ALL SELECT 'created', COUNT(*) FILTER (WHERE length(rtrim(created, ' ')) > 100) FROM keyed
     UNION ALL SELECT 'location_business_key', COUNT(*) FILTER (WHERE length(rtrim(norm, ' ')) > 255) FROM roles
     UNION ALL SELECT 'location_name', COUNT(*) FILTER (WHERE length(rtrim(norm, ' ')) > 255) FROM roles
-    UNION ALL SELECT 'location_url', COUNT(*) FILTER (WHERE length(rtrim(url, ' ')) > 500) FROM roles
+    UNION ALL SELECT 'location_url', COUNT(*) FILTER (WHERE length(rtrim(url, ' ')) > 500)
+        FROM roles JOIN (SELECT norm, max(url) AS url FROM roles GROUP BY norm) USING (norm, url)
     UNION ALL SELECT 'species_business_key',
         COUNT(*) FILTER (WHERE length(COALESCE(NULLIF(trim(species, ' '), ''), 'unknown')) > 255) FROM staged_characters
 )

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultwright import schemas
-from vaultwright.operators import approx, checks, graph, marts, profiling, vault, vault_reads
-from vaultwright.plans import ingest, marts_refresh, publish, refresh, vault_load
+from vaultwright.operators import approx, checks, dimension, graph, hash_audit, marts, profiling, vault, vault_reads
+from vaultwright.plans import ingest, marts_refresh, publish, quarantined_load, refresh, rollback, source_vault, vault_load
 from vaultwright.session import work_dir
 from vaultwright.sources import landed_pages
 from vaultwright.sources.tables import Warehouse
@@ -289,6 +289,34 @@ def end_to_end_refresh(spark: SparkSession, root: str, load_ts=None,
     return refresh.end_to_end_refresh(pages(spark, root), wh, load_ts, record_source).report
 
 
+def load_pages_with_quarantine(spark: SparkSession, root: str, load_ts=None,
+                               record_source: str = vault_load.DEFAULT_RECORD_SOURCE) -> DataFrame:
+    """Loads landed pages into a vault that continues the delivered one, without the records that would block it."""
+    wh = continued_warehouse(spark, root, "quarantined-load")
+    return quarantined_load.load_pages_with_quarantine(pages(spark, root), wh, load_ts, record_source)
+
+
+def load_vault_episodes(spark: SparkSession, root: str, load_ts=None,
+                        record_source: str = vault_load.DEFAULT_RECORD_SOURCE) -> DataFrame:
+    """Stores an episode hub and the characters' links to it; returns the links."""
+    store = run_warehouse(spark, "episodes").vault
+    source_vault.load_rows(source_vault.episode_rows(staging(spark, root)), store, load_ts, record_source)
+    return store.read("link_character_episode")
+
+
+def load_order_vault(spark: SparkSession, root: str, load_ts=None, record_source: str = "order_tables") -> DataFrame:
+    """Stores a vault of orders, customers and nations and reads the orders back from it."""
+    store, source = run_warehouse(spark, "orders").vault, snapshot(spark, root).staging
+    rows = source_vault.entity_rows({e.table: source.read(e.table) for e in source_vault.ORDERS}, source_vault.ORDERS)
+    source_vault.load_rows(rows, store, load_ts, record_source)
+    return source_vault.readable_orders(store)
+
+
+def vault_rollback(spark: SparkSession, root: str, keep_until="2024-06-01 02:00:00") -> DataFrame:
+    """The vault without the loads after ``keep_until``, stored in a warehouse of its own."""
+    return rollback.roll_back(vault_tables(spark, root), run_warehouse(spark, "rollback").vault, keep_until)
+
+
 def publish_named_tables(spark: SparkSession, root: str) -> DataFrame:
     """Staging, marts and vault as tables that SQL reaches by name."""
     return publish.publish_named_tables(staging(spark, root), vault_tables(spark, root))
@@ -364,3 +392,12 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 def check_max_lengths(spark: SparkSession, root: str) -> DataFrame:
     return checks.check_max_lengths(vault_tables(spark, root))
 
+
+def verify_vault_hashes(spark: SparkSession, root: str) -> DataFrame:
+    return hash_audit.verify_vault_hashes(vault_tables(spark, root))
+
+
+def build_character_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the dimension among the marts, replacing the earlier one."""
+    wh = run_warehouse(spark, "dimension")
+    return wh.marts.materialize(dimension.character_dimension(vault_tables(spark, root)), "character_dimension")

@@ -63,7 +63,7 @@ def materialize_deltas(spark: SparkSession, deltas: dict[str, DataFrame], folder
     """Write every delta under ``folder`` and read it back, cutting its lineage."""
     out = TableStore(spark, folder)
     run_concurrently([lambda t=t, df=df: out.overwrite(df, t) for t, df in deltas.items()])
-    return {t: out.read(t, schemas.VAULT[t]) for t in deltas}
+    return {t: out.read(t, df.schema) for t, df in deltas.items()}
 
 
 CHECK_SCOPES = ("stored_and_new", "new_only")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vaultwright.session import run_concurrently
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -78,25 +80,33 @@ class TableStore:
         return self.spark.createDataFrame([], schema)
 
     def overwrite(self, df: DataFrame, name: str) -> None:
-        """Replace the table, schema included, once the new one is written in full.
+        """Replace one table, schema included; see ``overwrite_all``."""
+        self.overwrite_all({name: df})
+
+    def overwrite_all(self, tables: dict[str, DataFrame]) -> None:
+        """Replace tables together, once all the new ones are written in full.
 
-        A failed write leaves the stored table as it was. The replaced version moves to
-        ``_replaced`` under the root, where it can be read or cleared away later.
+        A failed write leaves every stored table as it was. Replaced versions move to
+        ``_replaced`` under the root, where they can be read or cleared away later.
         """
-        if self.base and path_exists(self.spark, f"{self.base}/{name}.parquet"):
-            raise ValueError(f"{name} continues a table that is only read, so it can't be replaced")
-        version = uuid.uuid4().hex[:12]
-        fresh, kept = f"{self.root}/_fresh/{name}-{version}", f"{self.root}/_replaced/{name}-{version}"
-        df.write.parquet(fresh)
-        if self.exists(name):
-            move(self.spark, self.path(name), kept)
-            try:
-                move(self.spark, fresh, self.path(name))
-            except Exception:
-                move(self.spark, kept, self.path(name))
-                raise
-        else:
-            move(self.spark, fresh, self.path(name))
+        version, moved = uuid.uuid4().hex[:12], []
+        for name in tables:
+            if self.base and path_exists(self.spark, f"{self.base}/{name}.parquet"):
+                raise ValueError(f"{name} continues a table that is only read, so it can't be replaced")
+        fresh = {name: f"{self.root}/_fresh/{name}-{version}" for name in tables}
+        run_concurrently([lambda n=n, df=df: df.write.parquet(fresh[n]) for n, df in tables.items()])
+        try:
+            for name in tables:
+                if path_exists(self.spark, self.path(name)):
+                    moved.append((self.path(name), f"{self.root}/_replaced/{name}-{version}"))
+                    move(self.spark, *moved[-1])
+                moved.append((fresh[name], self.path(name)))
+                move(self.spark, *moved[-1])
+        except Exception:
+            for source, target in reversed(moved):
+                if path_exists(self.spark, target) and not path_exists(self.spark, source):
+                    move(self.spark, target, source)
+            raise
 
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))
