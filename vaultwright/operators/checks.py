@@ -40,13 +40,9 @@ def check_unique_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_
     (number of the declared key, key value). Keys that hold appear with zero counts.
     """
     spark = next(iter(tables.values())).sparkSession
-    stacked = []
-    for number, (t, keys) in enumerate(spec.unique_keys):
-        not_null = F.lit(True)
-        for k in keys:
-            not_null = not_null & F.col(k).isNotNull()
-        stacked.append(tables[t].where(not_null).select(
-            F.lit(number).alias("_number"), F.concat_ws("\u0001", *[F.col(k).cast("string") for k in keys]).alias("_key")))
+    stacked = [tables[t].where(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)).selectExpr(
+        f"{number} AS _number", f"concat_ws(char(1), {', '.join(f'CAST(`{k}` AS STRING)' for k in keys)}) AS _key")
+        for number, (t, keys) in enumerate(spec.unique_keys)]
     dup = (union_all(*stacked).groupBy("_number", "_key")
            .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
            .groupBy("_number")
@@ -92,19 +88,16 @@ def referring_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAU
     Rows are counted per value first (hot keys collapse map-side), so a join sees each value once
     however many rows hold it.
     """
-    children = union_all(*[
-        tables[fk.child_table].where(F.col(fk.child_column).isNotNull()).select(
-            F.lit(fk.child_table).alias("child_table"), F.lit(fk.child_column).alias("child_column"),
-            F.lit(fk.parent_table).alias("parent_table"), F.col(fk.child_column).cast("string").alias("_key"))
-        for fk in spec.foreign_keys])
+    children = union_all(*[tables[fk.child_table].where(f"`{fk.child_column}` IS NOT NULL").selectExpr(
+        f"'{fk.child_table}' AS child_table", f"'{fk.child_column}' AS child_column", f"'{fk.parent_table}' AS parent_table",
+        f"CAST(`{fk.child_column}` AS STRING) AS _key") for fk in spec.foreign_keys])
     return children.groupBy("child_table", "child_column", "parent_table", "_key").agg(F.count(F.lit(1)).alias("_n"))
 
 
 def referred_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT) -> DataFrame:
     """The distinct keys (``parent_table``, ``_key``) that references can point to."""
     keys = {(fk.parent_table, fk.parent_column) for fk in spec.foreign_keys}
-    return union_all(*[tables[t].select(F.lit(t).alias("parent_table"), F.col(c).cast("string").alias("_key"))
-                       for t, c in sorted(keys)]).distinct()
+    return union_all(*[tables[t].selectExpr(f"'{t}' AS parent_table", f"CAST(`{c}` AS STRING) AS _key") for t, c in sorted(keys)]).distinct()
 
 
 def check_foreign_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT) -> DataFrame:
@@ -143,23 +136,19 @@ def column_report(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAUL
 
     One aggregation per table serves both checks, so each table is scanned
     once for them. Columns: (check, table_name, column_name, max_length, violations).
+    The counts are written as SQL text, which Spark takes in one piece; built from
+    column objects, these few dozen would take longer to plan than to run.
     """
+    def count(check: str, table: str, column: str, limit: str, violated: str) -> str:
+        return (f"struct('{check}' AS check, '{table}' AS table_name, '{column}' AS column_name, CAST({limit} AS INT) AS max_length, "
+                f"count_if({violated}) AS violations)")
+
     parts = []
     for t in spec.load_order:
-        required = [c for tt, c in spec.required if tt == t]
-        limits = [(c, n) for tt, c, n in spec.max_lengths if tt == t]
-        aggs = ([F.count_if(F.col(c).isNull()).alias(f"n__{c}") for c in required]
-                + [F.count_if(too_long(c, n)).alias(f"l__{c}") for c, n in limits])
-        if not aggs:
-            continue
-        row = tables[t].agg(*aggs)
-        structs = ([F.struct(F.lit("not_null").alias("check"), F.lit(t).alias("table_name"),
-                             F.lit(c).alias("column_name"), F.lit(None).cast("int").alias("max_length"),
-                             F.col(f"n__{c}").cast("bigint").alias("violations")) for c in required]
-                   + [F.struct(F.lit("max_length").alias("check"), F.lit(t).alias("table_name"),
-                               F.lit(c).alias("column_name"), F.lit(n).cast("int").alias("max_length"),
-                               F.col(f"l__{c}").cast("bigint").alias("violations")) for c, n in limits])
-        parts.append(row.select(F.inline(F.array(*structs))))
+        counts = [count("not_null", t, c, "NULL", f"`{c}` IS NULL") for tt, c in spec.required if tt == t]
+        counts += [count("max_length", t, c, str(n), f"length(rtrim(`{c}`)) > {n}") for tt, c, n in spec.max_lengths if tt == t]
+        if counts:
+            parts.append(tables[t].selectExpr(f"array({', '.join(counts)}) AS counts").selectExpr("inline(counts)"))
     return union_all(*parts)
 
 
