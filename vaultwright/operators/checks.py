@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.model import CHARACTER_VAULT, ForeignKey, VaultSpec
+from vaultwright.model import CHARACTER_VAULT, VaultSpec
 from vaultwright.operators.relational import union_all
 
 
@@ -31,19 +31,21 @@ def check_unique(df: DataFrame, table: str, keys: tuple) -> DataFrame:
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("excess_rows"))
 
 
-def check_unique_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT) -> DataFrame:
-    """All declared keys checked in one aggregation.
+def declared_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT) -> DataFrame:
+    """The values of all declared keys, stacked: (number of the declared key, its columns as one text).
 
-    Each key's values are joined into one text with a control character
-    (U+0001, which hex hash keys, timestamps and integers never contain), the
-    eleven projections are stacked, and a single shuffle counts rows per
-    (number of the declared key, key value). Keys that hold appear with zero counts.
+    The columns are joined with a control character (U+0001), which hex hash keys, timestamps and integers
+    never contain. Values with a NULL are left out.
     """
-    spark = next(iter(tables.values())).sparkSession
-    stacked = [tables[t].where(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)).selectExpr(
+    return union_all(*[tables[t].where(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)).selectExpr(
         f"{number} AS _number", f"concat_ws(char(1), {', '.join(f'CAST(`{k}` AS STRING)' for k in keys)}) AS _key")
-        for number, (t, keys) in enumerate(spec.unique_keys)]
-    dup = (union_all(*stacked).groupBy("_number", "_key")
+        for number, (t, keys) in enumerate(spec.unique_keys)])
+
+
+def check_unique_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT) -> DataFrame:
+    """All declared keys checked in one aggregation. Keys that hold appear with zero counts."""
+    spark = next(iter(tables.values())).sparkSession
+    dup = (declared_keys(tables, spec).groupBy("_number", "_key")
            .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
            .groupBy("_number")
            .agg(F.count(F.lit(1)).alias("duplicate_keys"), F.sum(F.col("_n") - 1).alias("excess_rows")))
@@ -95,15 +97,15 @@ def referring_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAU
 
 
 def referred_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT) -> DataFrame:
-    """The distinct keys (``parent_table``, ``_key``) that references can point to."""
+    """The keys (``parent_table``, ``_key``) that references can point to."""
     keys = {(fk.parent_table, fk.parent_column) for fk in spec.foreign_keys}
-    return union_all(*[tables[t].selectExpr(f"'{t}' AS parent_table", f"CAST(`{c}` AS STRING) AS _key") for t, c in sorted(keys)]).distinct()
+    return union_all(*[tables[t].selectExpr(f"'{t}' AS parent_table", f"CAST(`{c}` AS STRING) AS _key") for t, c in sorted(keys)])
 
 
 def check_foreign_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT) -> DataFrame:
     """All references checked in one anti join on (parent table, key); those that hold report zero."""
     spark = next(iter(tables.values())).sparkSession
-    orphans = (referring_keys(tables, spec).join(referred_keys(tables, spec), ["parent_table", "_key"], "left_anti")
+    orphans = (referring_keys(tables, spec).join(referred_keys(tables, spec).distinct(), ["parent_table", "_key"], "left_anti")
                .groupBy("child_table", "child_column").agg(F.sum("_n").alias("orphan_rows")))
     declared = spark.createDataFrame([(fk.child_table, fk.child_column, fk.parent_table) for fk in spec.foreign_keys],
                                      "child_table string, child_column string, parent_table string")
@@ -190,33 +192,21 @@ def new_row_violations(stored: dict[str, DataFrame], new: dict[str, DataFrame],
     when they are few), so no stored key is shuffled.
     """
     from vaultwright.operators.relational import sized_side
-    from vaultwright.session import run_concurrently
 
-    found: list[str] = []
     # Unique keys: duplicates among the new rows, and new keys already stored.
-    inner = check_unique_keys(new, spec).where(F.col("excess_rows") > 0).collect()
-    found += [f"unique {r.table_name}.{r.key_columns}: {r.excess_rows}" for r in inner]
-    clashes = []
-    for t, keys in spec.unique_keys:
-        new_keys = sized_side(new[t].select(*keys).where(" AND ".join(f"{k} IS NOT NULL" for k in keys)).distinct())
-        clashes.append(stored[t].select(*keys).join(new_keys, list(keys), "left_semi").agg(
-            F.lit(t).alias("table_name"), F.lit(",".join(keys)).alias("key_columns"),
-            F.count(F.lit(1)).alias("n")))
-    found += [f"unique {r.table_name}.{r.key_columns}: {r.n} already stored"
-              for r in union_all(*clashes).where(F.col("n") > 0).collect()]
+    found = [f"unique {r.table_name}.{r.key_columns}: {r.excess_rows}"
+             for r in check_unique_keys(new, spec).where("excess_rows > 0").collect()]
+    fresh = sized_side(declared_keys(new, spec).distinct())
+    for r in declared_keys(stored, spec).join(fresh, ["_number", "_key"], "left_semi").groupBy("_number").count().collect():
+        table, keys = spec.unique_keys[r["_number"]]
+        found.append(f"unique {table}.{','.join(keys)}: {r['count']} already stored")
     # NULLs and lengths: the new rows only.
     found += [f"{r.check} {r.table_name}.{r.column_name}: {r.violations}"
-              for r in column_report(new, spec).where(F.col("violations") > 0).collect()]
+              for r in column_report(new, spec).where("violations > 0").collect()]
     # References: new child values must match a stored or new parent key.
-    def orphans(fk: ForeignKey) -> int:
-        child = (new[fk.child_table].select(F.col(fk.child_column).alias("_k")).where(F.col("_k").isNotNull())
-                 .groupBy("_k").agg(F.count(F.lit(1)).alias("_n")))
-        keys = sized_side(child.select("_k"))
-        parents = stored[fk.parent_table].select(F.col(fk.parent_column).alias("_k")).unionByName(
-            new[fk.parent_table].select(F.col(fk.parent_column).alias("_k")))
-        matched = parents.join(keys, "_k", "left_semi").distinct()
-        return child.join(matched, "_k", "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
-    counts = run_concurrently([lambda fk=fk: orphans(fk) for fk in spec.foreign_keys])
-    found += [f"foreign_key {fk.child_table}.{fk.child_column} -> {fk.parent_table}: {n}"
-              for fk, n in zip(spec.foreign_keys, counts) if n]
-    return found
+    wanted = sized_side(referring_keys(new, spec))
+    parents = union_all(referred_keys(stored, spec), referred_keys(new, spec))
+    known = parents.join(wanted, ["parent_table", "_key"], "left_semi").distinct()
+    orphans = (wanted.join(known, ["parent_table", "_key"], "left_anti")
+               .groupBy("child_table", "child_column", "parent_table").agg(F.sum("_n").alias("n")))
+    return found + [f"foreign_key {r.child_table}.{r.child_column} -> {r.parent_table}: {r.n}" for r in orphans.collect()]
