@@ -49,6 +49,15 @@ def test_shards_are_even_and_gapless_with_a_hot_key(spark):
         assert sorted(slots) == list(range(len(slots)))
 
 
+def test_only_rows_of_a_hot_key_are_dealt_singly(spark):
+    """Every other key lies in one shard, or in two where a shard ends within it."""
+    rows = [(i, 100, 500 if i % 3 == 0 else i // 4) for i in range(8000)]
+    out = sharding.shard_by_size(spark.createDataFrame(rows, "doc_id long, size long, key long"), 8).toPandas()
+    assert sorted(out.groupby("shard").size()) == [1000] * 8
+    shards = out.groupby("key")["shard"].nunique()
+    assert shards.drop(500).max() <= 2 and (shards.drop(500) == 2).sum() <= 7
+
+
 def test_empty_table_has_no_shards(spark):
     assert sharding.shard_by_size(spark.createDataFrame([], "doc_id long, size long, key long"), 4).count() == 0
 
@@ -210,8 +219,10 @@ def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     rows = [(int(i), rng.normal(0, 0.2, 24).tolist()) for i in range(600)]
     rows += [(601, None), (602, [None] * 24), (603, [float("nan")] * 24), (604, [1.0]), (605, []), (606, rows[0][1]), (607, rows[0][1])]
+    rows += [(50, rows[50][1]), (50, [-9.0])]                                  # an id again: the greater vector counts
     vectors = maxscore_search.quantised(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id", "embedding")
     out = maxscore_search.top_k(vectors.where("id % 50 = 0"), vectors, k=5, shard_rows=100, query_rows=4).collect()
+    rows.pop()
     whole = {i: np.floor(1024 * np.pad(np.array(v, float), (0, 24 - len(v)))) for i, v in rows if v is not None and all(x is not None and np.isfinite(x) for x in v)}
     for q in [i for i in whole if i % 50 == 0]:
         expected = sorted(((-int(whole[q] @ v), i) for i, v in whole.items() if i != q))[:5]

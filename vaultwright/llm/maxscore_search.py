@@ -16,12 +16,15 @@ EXACT = 2.0 ** 53
 
 
 def quantised(df: DataFrame, id: str, vector: str, scale: int = 1024) -> DataFrame:
-    """(id, vector) with components floor(scale * x); rows with a null id, vector or component, or a
-    non-finite one, are left out."""
+    """(id, vector) with components floor(scale * x), one row per id.
+
+    Rows with a null id, vector or component, or a non-finite one, are left out. Of rows that share an id, that
+    with the greatest vector stays.
+    """
     x = F.col(vector)
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
-    return df.where(F.col(id).isNotNull() & x.isNotNull() & finite).select(
-        F.col(id).cast("long").alias("id"), F.transform(x, lambda v: F.floor(v.cast("double") * scale).cast("long")).alias("vector"))
+    return df.where(F.col(id).isNotNull() & x.isNotNull() & finite).groupBy(F.col(id).cast("long").alias("id")).agg(
+        F.max(F.transform(x, lambda v: F.floor(v.cast("double") * scale).cast("long"))).alias("vector"))
 
 
 def _blocks(rows: DataFrame, count: int, name: str) -> DataFrame:

@@ -30,7 +30,7 @@ def tokenizer_model() -> str:
 
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents in 24 shards of nearly equal size; equal texts lie together."""
+    """All documents in 24 shards of nearly equal size; equal texts lie together unless very frequent or long."""
     text = F.coalesce("text", F.lit(""))
     records = table(spark, root, "documents").select(
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),

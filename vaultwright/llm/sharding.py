@@ -57,10 +57,11 @@ def shard_by_size(records: DataFrame, shards: int, key: str = "key", size: str =
 
     Sizes of shards differ by at most one light record plus what a single
     record above 1/64 of a shard forces. Keys are sampled with a chance in proportion to
-    their size; quantiles of the sample cut the key space into ranges, and a
-    range that turns out overfull (a hot key) is subdivided by row. Running
-    sums within ranges, offset by the sums of earlier ranges, then cut the
-    order exactly. Records with equal keys lie next to each other.
+    their size; quantiles of the sample cut the key space into ranges. A key that
+    fills several quantiles has a range of its own, which is subdivided by row; any
+    other overfull range is subdivided by key. Running sums within ranges, offset by
+    the sums of earlier ranges, then cut the order exactly. So records with equal
+    keys follow each other, but for those of such hot keys and for heavy records.
 
     ``records`` should hold narrow columns: they are shuffled once. ``key`` is
     a long; null keys count as one key, null sizes as 0. An empty table gives no rows.
@@ -82,15 +83,19 @@ def shard_by_size(records: DataFrame, shards: int, key: str = "key", size: str =
     n_ranges = max(4 * shards, math.ceil(total["n"] / rows_per_range))
     chance = F.col("range_size") * F.lit(n_ranges * samples_per_range / max(1, light_bytes))
     sample = np.sort(np.array([r[0] for r in light.where(F.rand(11) < chance).select("range_key").collect()], dtype="int64"))
-    boundaries = np.unique(sample[::samples_per_range])
+    quantiles, repeats = np.unique(sample[::samples_per_range], return_counts=True)
+    hot = quantiles[(repeats > 1) & (quantiles < np.iinfo("int64").max)]
+    boundaries = np.union1d(quantiles, hot + 1)
 
     ranged = light.withColumn("range", _range_of(F.col("range_key"), boundaries))
     sums = ranged.groupBy("range").agg(F.count("*").alias("n"), F.sum("range_size").alias("bytes")).collect()
     fair_rows, fair_bytes = max(1, total["n"] / n_ranges), max(1, light_bytes / n_ranges)
-    parts = [(r["range"], math.ceil(max(r["n"] / fair_rows, r["bytes"] / fair_bytes) / 2)) for r in sums]
-    part_table = spark.createDataFrame(parts, "range int, parts int")
+    hot_ranges = set(np.searchsorted(boundaries, hot, "right").tolist())
+    parts = [(r["range"], math.ceil(max(r["n"] / fair_rows, r["bytes"] / fair_bytes) / 2), r["range"] in hot_ranges) for r in sums]
+    part_table = spark.createDataFrame(parts, "range int, parts int, one_key boolean")
     cells = stored(ranged.join(F.broadcast(part_table), "range")
-                   .withColumn("part", F.pmod(F.xxhash64("row"), F.col("parts")).cast("int")), "shard-cells")
+                   .withColumn("part", F.pmod(F.xxhash64(F.when(F.col("one_key"), F.col("row")).otherwise(F.col("range_key"))), F.col("parts")).cast("int")),
+                   "shard-cells")
 
     offsets, rows_before, bytes_before = [], 0, 0
     for r in sorted(cells.groupBy("range", "part").agg(F.count("*").alias("n"), F.sum("range_size").alias("bytes")).collect()):
