@@ -110,23 +110,32 @@ class PackedTree:
         kth = np.full(len(low), np.finfo("float64").min)
 
         root = len(self.first) - 1
-        queue = [(-most[root], root)]
+        queue, batch = [(-most[root], root)], 1
         while queue:
-            node = heapq.heappop(queue)[1]
-            open_windows = np.flatnonzero(offer[node] >= kth)
-            if not len(open_windows):
-                continue
-            if node >= self.leaves:
-                for child in range(self.first[node], self.last[node]):
-                    heapq.heappush(queue, (-most[child], child))
-                continue
-            rows = slice(self.first[node], self.last[node])
-            scores = self.vectors[rows] @ query
-            allowed = ((self.labels[rows] == label) == same_label) & (self.ids[rows] != own_id)
-            for w in open_windows:
-                fits = np.flatnonzero(allowed & (scores >= max(low[w], kth[w])) & (scores <= high[w]))
+            # Leaves are read in growing runs, the best first, since each read costs more than its rows.
+            leaves = []
+            while queue and len(leaves) < batch:
+                node = heapq.heappop(queue)[1]
+                if not (offer[node] >= kth).any():
+                    continue
+                if node < self.leaves:
+                    leaves.append(slice(self.first[node], self.last[node]))
+                else:
+                    for child in range(self.first[node], self.last[node]):
+                        heapq.heappush(queue, (-most[child], child))
+            if not leaves:
+                break
+            batch *= 2
+            scores = np.concatenate([self.vectors[rows] @ query for rows in leaves])
+            ids, labels = (np.concatenate([column[rows] for rows in leaves]) for column in (self.ids, self.labels))
+            allowed = ((labels == label) == same_label) & (ids != own_id)
+            scores, ids = scores[allowed], ids[allowed]
+            for w in range(len(low)):
+                fits = np.flatnonzero((scores >= max(low[w], kth[w])) & (scores <= high[w]))
+                if len(fits) > k:
+                    fits = fits[scores[fits] >= np.partition(scores[fits], -k)[-k]]
                 if len(fits):
-                    score, id = np.append(found[w][0], scores[fits]), np.append(found[w][1], self.ids[rows][fits])
+                    score, id = np.append(found[w][0], scores[fits]), np.append(found[w][1], ids[fits])
                     top = np.lexsort((id, -score))[:k]
                     found[w] = score[top], id[top]
                     if len(top) == k:
