@@ -25,7 +25,7 @@ from vaultwright.operators.checks import IntegrityError, new_row_violations, vio
 from vaultwright.operators.vault import CHECKED_DELTA_BUILDERS
 from vaultwright.operators.vault_reads import vault_row_counts
 from vaultwright.session import run_concurrently, work_dir
-from vaultwright.sources.tables import TableStore, Warehouse
+from vaultwright.sources.tables import TableStore, Warehouse, no_rows
 
 DEFAULT_RECORD_SOURCE = "character_api"
 
@@ -50,7 +50,7 @@ def stored_tables(store: TableStore) -> dict[str, DataFrame]:
 
 
 def empty_tables(spark: SparkSession) -> dict[str, DataFrame]:
-    return {t: spark.createDataFrame([], schemas.VAULT[t]) for t in schemas.VAULT_TABLES}
+    return {t: no_rows(spark, schemas.VAULT[t]) for t in schemas.VAULT_TABLES}
 
 
 def compute_deltas(stg: DataFrame, stored: dict[str, DataFrame] | None, load_ts, record_source: str) -> dict[str, DataFrame]:

@@ -48,6 +48,11 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty frame that the optimizer recognises as such, so that unions and joins with it cost nothing."""
+    return spark.range(1).where("false").selectExpr(*[f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields])
+
+
 @dataclass
 class TableStore:
     """Tables under ``root``. With ``base``, a folder that is only read, each table continues
@@ -77,7 +82,7 @@ class TableStore:
     def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
         if self.exists(name):
             return self.read(name, schema)
-        return self.spark.createDataFrame([], schema)
+        return no_rows(self.spark, schema)
 
     def overwrite(self, df: DataFrame, name: str) -> None:
         """Replace one table, schema included; see ``overwrite_all``."""
@@ -113,7 +118,7 @@ class TableStore:
 
     def create_empty(self, name: str, schema: T.StructType) -> None:
         """Drop and recreate the table as an empty one with the given schema."""
-        self.overwrite(self.spark.createDataFrame([], schema), name)
+        self.overwrite(no_rows(self.spark, schema), name)
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Store ``df`` as a replaced, frozen table and return the stored rows."""
