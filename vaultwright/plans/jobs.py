@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultwright import schemas
-from vaultwright.operators import approx, checks, dimension, graph, hash_audit, marts, profiling, vault, vault_reads
-from vaultwright.plans import ingest, marts_refresh, publish, quarantined_load, refresh, rollback, source_vault, vault_load
+from vaultwright.operators import approx, character_state, checks, dimension, graph, hash_audit, marts, profiling, vault, vault_reads
+from vaultwright.plans import ingest, marts_refresh, publish, quarantined_load, refresh, rollback, source_vault, state_load, vault_load
 from vaultwright.session import work_dir
 from vaultwright.sources import landed_pages
 from vaultwright.sources.tables import Warehouse
@@ -304,6 +304,23 @@ def load_vault_episodes(spark: SparkSession, root: str, load_ts=None,
     return store.read("link_character_episode")
 
 
+def load_character_states(spark: SparkSession, root: str, load_ts=None,
+                          record_source: str = vault_load.DEFAULT_RECORD_SOURCE) -> DataFrame:
+    """Records which characters staging shows as new, changed, gone or back; returns them."""
+    store = run_warehouse(spark, "states").vault
+    return state_load.load_states(staging(spark, root), vault_tables(spark, root), store, load_ts, record_source)
+
+
+def current_characters(spark: SparkSession, root: str, load_ts=None,
+                       record_source: str = vault_load.DEFAULT_RECORD_SOURCE) -> DataFrame:
+    """Loads staging and its states into the vault, and reads back the characters as the source has them now."""
+    wh, load_ts = continued_warehouse(spark, root, "current"), load_ts or vault_load.current_load_ts()
+    vault_load.incremental_load(staging(spark, root), wh, load_ts, record_source)
+    vault = vault_load.stored_tables(wh.vault)
+    state_load.load_states(staging(spark, root), vault, wh.vault, load_ts, record_source)
+    return character_state.current_characters(vault, wh.vault.read(state_load.STATE_TABLE))
+
+
 def load_order_vault(spark: SparkSession, root: str, load_ts=None, record_source: str = "order_tables") -> DataFrame:
     """Stores a vault of orders, customers and nations and reads the orders back from it."""
     store, source = run_warehouse(spark, "orders").vault, snapshot(spark, root).staging
