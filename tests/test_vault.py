@@ -86,6 +86,21 @@ def test_one_load_into_empty_vault(spark):
     assert again.row_counts == res.row_counts
 
 
+def test_reload_replaces_history_or_nothing(spark):
+    wh = fresh(spark)
+    vault_load.vault_init(wh)
+    assert set(vault_load.table_counts(vault_load.stored_tables(wh.vault)).values()) == {0}
+    for n, rows in enumerate([EDGE_ROWS, replace(EDGE_ROWS, 2, status="Alive")]):
+        vault_load.incremental_load(edge_staging(spark, rows), wh, T0 + dt.timedelta(days=n), SOURCE)
+    vault_load.vault_init(wh, reset=False)
+    with pytest.raises(IntegrityError):
+        vault_load.full_reload(edge_staging(spark, [*EDGE_ROWS, EDGE_ROWS[0]]), wh, T0, SOURCE)
+    assert wh.vault.read("satellite_character_details").count() == 8
+    assert vault_load.full_reload(edge_staging(spark), wh, T0, SOURCE).row_counts["satellite_character_details"] == 7
+    stored = vault_load.stored_tables(wh.vault)
+    assert {t: wh.vault.read(t).columns for t in stored} == {t: df.columns for t, df in stored.items()}
+
+
 def test_three_load_history(spark):
     wh = fresh(spark)
     load2 = replace(EDGE_ROWS, 2, status="Alive", location_name="Mars", location_url="u/4")

@@ -7,7 +7,8 @@ Order of work, so that a failure never leaves half-checked rows behind:
    anti-join delta evaluated again after its own append would come back
    empty, and a lost executor must not change what is appended);
 2. run the integrity checks on stored plus new rows;
-3. append hubs first, then satellites and links.
+3. append hubs first, then satellites and links; a full reload moves the
+   written tables into place instead.
 
 Appends are idempotent per table (each delta excludes what is stored), so a
 load that stopped part way is resumed by running it again.
@@ -15,6 +16,7 @@ load that stopped part way is resumed by running it again.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -70,8 +72,8 @@ CHECK_SCOPES = ("stored_and_new", "new_only")
 
 
 def prepare_load(stg: DataFrame, stored: dict[str, DataFrame] | None, load_ts, record_source: str,
-                 check_scope: str = "stored_and_new") -> dict[str, DataFrame]:
-    """Materialised deltas, after the integrity checks. Raises IntegrityError.
+                 check_scope: str = "stored_and_new", folder: str | None = None) -> dict[str, DataFrame]:
+    """Deltas written under ``folder`` (by default a run folder), after the integrity checks. Raises IntegrityError.
 
     ``check_scope`` 'stored_and_new' checks the stored rows plus the new ones;
     'new_only' checks only what the new rows would break, which is the same
@@ -85,7 +87,7 @@ def prepare_load(stg: DataFrame, stored: dict[str, DataFrame] | None, load_ts, r
     # Each delta reads only the staging columns it needs from the columnar
     # source; caching staging would copy far more than the loads read.
     deltas = materialize_deltas(spark, compute_deltas(stg, stored, load_ts, record_source),
-                                work_dir(spark, "vault-deltas"))
+                                folder or work_dir(spark, "vault-deltas"))
     if stored is None:
         problems = violations(deltas)
     elif check_scope == "new_only":
@@ -105,21 +107,12 @@ def table_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
 HUB_TABLES = ("hub_character", "hub_location", "hub_species")
 
 
-def append_in_order(warehouse: Warehouse, deltas: dict[str, DataFrame], replace: bool = False) -> None:
-    """Write hubs first, then satellites and links; tables within a tier in parallel.
-
-    With ``replace`` each table is dropped and recreated, holding only its delta.
-    """
-    def write(t: str) -> None:
-        if replace:
-            warehouse.vault.overwrite(deltas[t], t)
-        else:
-            warehouse.vault.append(deltas[t], t)
-
+def append_in_order(warehouse: Warehouse, deltas: dict[str, DataFrame]) -> None:
+    """Append to hubs first, then to satellites and links; tables within a tier in parallel."""
     hubs = [t for t in HUB_TABLES if t in deltas]
     rest = [t for t in schemas.VAULT_TABLES if t in deltas and t not in HUB_TABLES]
     for tier in (hubs, rest):
-        run_concurrently([lambda t=t: write(t) for t in tier])
+        run_concurrently([lambda t=t: warehouse.vault.append(deltas[t], t) for t in tier])
 
 
 def incremental_load(stg: DataFrame, warehouse: Warehouse, load_ts=None,
@@ -147,17 +140,17 @@ def vault_init(warehouse: Warehouse, reset: bool = True) -> None:
 
 def full_reload(stg: DataFrame, warehouse: Warehouse, load_ts=None,
                 record_source: str = DEFAULT_RECORD_SOURCE) -> LoadResult:
-    """Reset the vault to eight empty typed tables and load staging into it.
+    """Replace the eight vault tables by what staging alone gives.
 
-    The deltas are computed against empty targets and checked before any
-    table is touched; a failed check leaves the vault as it was. Then the
-    namespaces are created if missing, the eight tables dropped and recreated
-    empty, and the deltas appended, hubs first.
+    The rows are computed against empty tables, written beside the stored ones and checked; a failed check
+    leaves the vault as it was. Then the namespaces are created if missing, and the written tables take
+    the place of the stored ones, hubs first, without being copied again.
     """
     load_ts = load_ts or current_load_ts()
-    deltas = prepare_load(stg, None, load_ts, record_source)
-    vault_init(warehouse, reset=True)
-    append_in_order(warehouse, deltas)
+    fresh = TableStore(stg.sparkSession, f"{warehouse.vault.root}/_fresh/reload-{uuid.uuid4().hex[:12]}")
+    prepare_load(stg, None, load_ts, record_source, folder=fresh.root)
+    warehouse.create_namespaces()
+    warehouse.vault.replace_by({t: fresh.path(t) for t in schemas.VAULT_TABLES})
     counts = table_counts(stored_tables(warehouse.vault))
     return LoadResult(dict(counts), counts)
 

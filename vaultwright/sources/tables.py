@@ -94,14 +94,25 @@ class TableStore:
         A failed write leaves every stored table as it was. Replaced versions move to
         ``_replaced`` under the root, where they can be read or cleared away later.
         """
-        version, moved = uuid.uuid4().hex[:12], []
-        for name in tables:
+        self._refuse_continued(tables)
+        fresh = {name: f"{self.root}/_fresh/{name}-{uuid.uuid4().hex[:12]}" for name in tables}
+        run_concurrently([lambda n=n, df=df: df.write.parquet(fresh[n]) for n, df in tables.items()])
+        self.replace_by(fresh)
+
+    def _refuse_continued(self, names) -> None:
+        for name in names:
             if self.base and path_exists(self.spark, f"{self.base}/{name}.parquet"):
                 raise ValueError(f"{name} continues a table that is only read, so it can't be replaced")
-        fresh = {name: f"{self.root}/_fresh/{name}-{version}" for name in tables}
-        run_concurrently([lambda n=n, df=df: df.write.parquet(fresh[n]) for n, df in tables.items()])
+
+    def replace_by(self, fresh: dict[str, str]) -> None:
+        """Let written folders take the place of tables, in the order given, and all of them or none.
+
+        The folders must lie on the file system of this store. They are moved, not copied.
+        """
+        self._refuse_continued(fresh)
+        version, moved = uuid.uuid4().hex[:12], []
         try:
-            for name in tables:
+            for name in fresh:
                 if path_exists(self.spark, self.path(name)):
                     moved.append((self.path(name), f"{self.root}/_replaced/{name}-{version}"))
                     move(self.spark, *moved[-1])
