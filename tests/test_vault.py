@@ -1,13 +1,14 @@
 """Vault loads, hash vectors, history and the inputs that must be refused."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import EDGE_ROWS, edge_staging, replace
 from vaultwright import schemas
-from vaultwright.functions.keys import character_hash_key, fold_key, hashdiff, hub_hash_key, link_hash_key
+from vaultwright.functions.keys import character_hash_key, compact_key, fold_key, hashdiff, hub_hash_key, link_hash_key
 from vaultwright.operators import checks, vault, vault_reads
 from vaultwright.operators.checks import IntegrityError
 from vaultwright.plans import vault_load
@@ -217,3 +218,26 @@ def test_new_only_checks_agree_with_full_checks(spark):
     orphan["link_character_species"] = stored["link_character_species"].limit(1).withColumn(
         "species_hash_key", F.lit("0" * 32)).withColumn("character_species_hash_key", F.lit("1" * 32))
     assert any(p.startswith("foreign_key link_character_species.species_hash_key") for p in new_row_violations(stored, orphan))
+
+
+def shuffled_columns(df, capsys) -> set[str]:
+    """Names of the columns that the plan sends through exchanges."""
+    capsys.readouterr()
+    df.explain("formatted")
+    found = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    return {column.split("#")[0] for columns in found for column in columns.split(", ")}
+
+
+def test_loads_shuffle_business_keys_instead_of_hashes(spark, capsys):
+    for table in ("hub_character", "link_character_origin", "link_character_current_location", "link_character_species"):
+        stored = spark.createDataFrame([], schemas.VAULT[table])
+        columns = shuffled_columns(vault.DELTA_BUILDERS[table](edge_staging(spark), stored, T0, SOURCE), capsys)
+        assert "id" in columns and not {c for c in columns if c.endswith("_hash_key")}, table
+
+
+def test_keys_that_are_no_hash_keys_keep_their_text(spark):
+    # Made up: a hash key, its upper-case spelling, and text of the same 16 bytes.
+    key = b"sixteen letters!".hex()
+    df = spark.createDataFrame([(key,), (key.upper(),), ("sixteen letters!",), (key + "\n",), ("",), (None,)], "k string")
+    found = [r[0] for r in df.select(compact_key("k")).collect()]
+    assert found[0] == b"sixteen letters!" and found[5] is None and len(set(map(bytes, found[:5]))) == 5

@@ -37,6 +37,15 @@ def hub_hash_key(entity: str, key: Column) -> Column:
     return F.md5(F.concat(F.lit(entity + SEPARATOR), key))
 
 
+def compact_key(key) -> Column:
+    """A hash key as the 16 bytes that its text spells, half as much to shuffle and to sort.
+
+    Equal exactly when the texts are: any text that is no hash key is kept whole, with a mark before it.
+    """
+    key = _col(key)
+    return F.when(key.rlike(r"^[0-9a-f]{32}\z"), F.unhex(key)).otherwise(F.concat(F.lit("not a hash key: "), key).cast("binary"))
+
+
 def character_hash_key(id_col) -> Column:
     """MD5 of ``'character|' + id`` with the id in decimal; NULL for a NULL id."""
     return hub_hash_key("character", _col(id_col).cast("string"))

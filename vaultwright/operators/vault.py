@@ -9,8 +9,9 @@ target's schema. Three generic patterns cover the eight tables:
 * satellites: rows whose (hash key, hashdiff) was never stored at any time;
 * links: one row per new link hash key.
 
-Rows are aggregated on the hash key before the anti join against the
-stored table, so the aggregation's partitioning is reused by the join.
+Rows meet the stored table by their hash keys, but carry only the short business
+keys these are made from: hashes don't compress, so they would be most of
+what a load shuffles. The new rows alone get their hash columns, at the end.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vaultwright import schemas
 from vaultwright.functions.keys import (
-    blank_to_null, character_hash_key, fold_key, hashdiff, hub_hash_key, link_hash_key, normalize_key,
+    blank_to_null, character_hash_key, compact_key, fold_key, hashdiff, hub_hash_key, link_hash_key, normalize_key,
 )
 from vaultwright.operators.relational import explode_roles, sized_side
 from vaultwright.sources.tables import conform
@@ -56,14 +57,27 @@ def guard_unique(df: DataFrame, keys: list[str], message: str) -> DataFrame:
                          .otherwise(F.col(first)))
 
 
-def insert_if_absent(candidates: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:
-    """Candidates (one per key) whose key is not stored yet; all of them if ``stored`` is None."""
-    return candidates if stored is None else candidates.join(stored.select(key), key, "left_anti")
+def insert_if_absent(candidates: DataFrame, stored: DataFrame | None, key: str, made: Column | None = None) -> DataFrame:
+    """Candidates whose key is not stored yet; all of them if ``stored`` is None.
+
+    ``made`` is the candidates' key, if they have no column of that name but what it is made from.
+    """
+    return _unknown(candidates, stored, {key: made})
 
 
-def append_if_changed(new: DataFrame, stored: DataFrame | None, key: str, fingerprint: str = "hashdiff") -> DataFrame:
+def append_if_changed(new: DataFrame, stored: DataFrame | None, key: str, fingerprint: str = "hashdiff",
+                      made: Column | None = None, made_fingerprint: Column | None = None) -> DataFrame:
     """New versions whose (key, fingerprint) pair was never stored, at any time; all if ``stored`` is None."""
-    return new if stored is None else new.join(stored.select(key, fingerprint), [key, fingerprint], "left_anti")
+    return _unknown(new, stored, {key: made, fingerprint: made_fingerprint})
+
+
+def _unknown(candidates: DataFrame, stored: DataFrame | None, keys: dict[str, Column | None]) -> DataFrame:
+    """Candidates that no stored row equals in all ``keys``: stored columns, each with the candidates' value for it."""
+    if stored is None:
+        return candidates
+    known = stored.select(*[compact_key(k).alias(f"_known_{n}") for n, k in enumerate(keys)])
+    same = [compact_key(k if made is None else made) == F.col(f"_known_{n}") for n, (k, made) in enumerate(keys.items())]
+    return candidates.join(known, same, "left_anti")
 
 
 def staging_hash_keys(stg: DataFrame) -> DataFrame:
@@ -99,21 +113,16 @@ def smallest_per_key(df: DataFrame, key: str, value: str) -> DataFrame:
 
 def _hub_delta(candidates: DataFrame, stored: DataFrame, hash_col: str, key_col: str,
                load_ts, record_source: str, table: str) -> DataFrame:
-    if dict(candidates.dtypes)[key_col] == "string":
-        one_per_hash = smallest_per_key(candidates, hash_col, key_col)
-    else:
-        one_per_hash = candidates.groupBy(hash_col).agg(F.min(key_col).alias(key_col))
-    new = insert_if_absent(one_per_hash, stored, hash_col)
+    new = insert_if_absent(smallest_per_key(candidates, hash_col, key_col), stored, hash_col)
     return conform(with_audit(new, load_ts, record_source), schemas.VAULT[table])
 
 
 def hub_character_delta(stg: DataFrame, stored: DataFrame, load_ts, record_source: str) -> DataFrame:
     """One row per new non-NULL id; the business key is the id as a 32-bit integer."""
-    cand = (stg.where(F.col("id").isNotNull())
-            .select(character_hash_key("id").alias("character_hash_key"),
-                    F.col("id").cast("int").alias("character_business_key")))
-    return _hub_delta(cand, stored, "character_hash_key", "character_business_key",
-                      load_ts, record_source, "hub_character")
+    ids = stg.where(F.col("id").isNotNull()).select("id")
+    new = insert_if_absent(ids, stored, "character_hash_key", character_hash_key("id")).distinct().select(
+        character_hash_key("id").alias("character_hash_key"), F.col("id").cast("int").alias("character_business_key"))
+    return conform(with_audit(new, load_ts, record_source), schemas.VAULT["hub_character"])
 
 
 def location_candidates(stg: DataFrame) -> DataFrame:
@@ -149,20 +158,22 @@ def satellite_character_delta(stg: DataFrame, stored: DataFrame, load_ts, record
     run the full integrity checks before writing pass ``guard=False`` and
     report the duplicate through the unique-key check instead.
     """
-    rows = stg.where(F.col("id").isNotNull()).select(
-        character_hash_key("id").alias("character_hash_key"),
-        hashdiff(*CHARACTER_ATTRIBUTES).alias("hashdiff"),
-        F.col("name").alias("character_name"), "status", "gender", "type", "image",
-        F.col("url").alias("character_url"), "created", "episode")
-    # The change test runs on the narrow (key, hashdiff) pairs; the wide
+    rows = stg.where(F.col("id").isNotNull()).select("id", *CHARACTER_ATTRIBUTES)
+    # The change test runs on the narrow (id, fingerprint) pairs; the wide
     # attribute columns (episode lists can be long) are then picked up for the
     # new pairs only, through a broadcast when they are few. With nothing
     # stored, every row is new and needs no test.
-    new = rows
+    new, version = rows, F.unhex(hashdiff(*CHARACTER_ATTRIBUTES))
     if stored is not None:
-        pairs = rows.select("character_hash_key", "hashdiff").distinct()
-        new_pairs = sized_side(append_if_changed(pairs, stored, "character_hash_key"))
-        new = rows.join(new_pairs, ["character_hash_key", "hashdiff"], "left_semi")
+        pairs = rows.select("id", version.alias("_version"))
+        unseen = append_if_changed(pairs, stored, "character_hash_key", made=character_hash_key("id"),
+                                   made_fingerprint=F.lower(F.hex("_version"))).distinct()
+        new_pairs = sized_side(unseen.withColumnRenamed("id", "_id"))
+        new = rows.join(new_pairs, [F.col("id") == F.col("_id"), version == F.col("_version")], "left_semi")
+    new = new.select(
+        character_hash_key("id").alias("character_hash_key"), hashdiff(*CHARACTER_ATTRIBUTES).alias("hashdiff"),
+        F.col("name").alias("character_name"), "status", "gender", "type", "image",
+        F.col("url").alias("character_url"), "created", "episode")
     if guard:
         new = guard_unique(new, ["character_hash_key"], "two new satellite_character_details versions for one key")
     return conform(with_audit(new, load_ts, record_source), schemas.VAULT["satellite_character_details"])
@@ -197,15 +208,13 @@ def satellite_location_delta(stg: DataFrame, stored: DataFrame, load_ts, record_
 
 def _link_delta(stg: DataFrame, stored: DataFrame, load_ts, record_source: str, table: str,
                 link: str, key_source: str, other_hub: str, other_col: str) -> DataFrame:
-    key = fold_key(key_source)
-    link_col = schemas.VAULT[table].fields[0].name
-    rows = stg.where(F.col("id").isNotNull()).select(
-        link_hash_key(link, "id", key).alias(link_col),
+    link_col, other = schemas.VAULT[table].fields[0].name, F.col("_other")
+    pairs = stg.where(F.col("id").isNotNull()).select("id", fold_key(key_source).alias("_other"))
+    # Id and name determine all three hashes, so distinct pairs are one per link.
+    new = insert_if_absent(pairs, stored, link_col, link_hash_key(link, "id", other)).distinct().select(
+        link_hash_key(link, "id", other).alias(link_col),
         character_hash_key("id").alias("character_hash_key"),
-        hub_hash_key(other_hub, key).alias(other_col))
-    # The link hash determines both hub hashes, so distinct rows are one per link.
-    one_per_link = rows.distinct()
-    new = insert_if_absent(one_per_link, stored, link_col)
+        hub_hash_key(other_hub, other).alias(other_col))
     return conform(with_audit(new, load_ts, record_source), schemas.VAULT[table])
 
 
