@@ -241,3 +241,18 @@ def test_keys_that_are_no_hash_keys_keep_their_text(spark):
     df = spark.createDataFrame([(key,), (key.upper(),), ("sixteen letters!",), (key + "\n",), ("",), (None,)], "k string")
     found = [r[0] for r in df.select(compact_key("k")).collect()]
     assert found[0] == b"sixteen letters!" and found[5] is None and len(set(map(bytes, found[:5]))) == 5
+
+
+def test_whole_keys_are_compared_only_where_short_ones_fail(spark, capsys):
+    tables = vault_load.compute_deltas(edge_staging(spark), None, T0, SOURCE)
+    hub = tables["hub_character"]
+    tables["hub_character"] = hub.where("character_business_key <> 2").unionByName(hub.where("character_business_key = 1"))
+    unique, references = checks.check_unique_keys(tables), checks.check_foreign_keys(tables)
+    assert {(r.key_columns, r.duplicate_keys, r.excess_rows) for r in unique.where("excess_rows > 0").collect()} == {
+        ("character_hash_key", 1, 1), ("character_business_key", 1, 1)}
+    assert {(r.child_table, r.orphan_rows) for r in references.where("orphan_rows > 0").collect()} == {
+        (t, 1) for t in ("satellite_character_details", *schemas.VAULT_TABLES[5:])}
+    for report in (unique, references):
+        capsys.readouterr()
+        report.explain()
+        assert "LeftSemi" in capsys.readouterr().out

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultwright.functions.keys import compact_key
 from vaultwright.model import CHARACTER_VAULT, VaultSpec
-from vaultwright.operators.relational import union_all
+from vaultwright.operators.relational import sized_side, union_all
+from vaultwright.session import run_concurrently
 
 
 class IntegrityError(RuntimeError):
@@ -43,9 +45,15 @@ def declared_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAUL
 
 
 def check_unique_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT) -> DataFrame:
-    """All declared keys checked in one aggregation. Keys that hold appear with zero counts."""
+    """All declared keys checked together. Keys that hold appear with zero counts.
+
+    Repeated keys have repeated 64-bit hashes, which are all that is shuffled of the whole tables. The keys
+    themselves are then compared where a hash is repeated.
+    """
     spark = next(iter(tables.values())).sparkSession
-    dup = (declared_keys(tables, spec).groupBy("_number", "_key")
+    keys = declared_keys(tables, spec).withColumn("_hash", F.xxhash64("_key"))
+    repeated = sized_side(keys.groupBy("_number", "_hash").count().where("count > 1").select("_number", "_hash"))
+    dup = (keys.join(repeated, ["_number", "_hash"], "left_semi").groupBy("_number", "_key")
            .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
            .groupBy("_number")
            .agg(F.count(F.lit(1)).alias("duplicate_keys"), F.sum(F.col("_n") - 1).alias("excess_rows")))
@@ -102,11 +110,30 @@ def referred_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAUL
     return union_all(*[tables[t].selectExpr(f"'{t}' AS parent_table", f"CAST(`{c}` AS STRING) AS _key") for t, c in sorted(keys)])
 
 
+def missing_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT) -> DataFrame:
+    """The (``_parent``, ``_compact``) keys that references name and the parent table, given by its place in ``spec``, lacks.
+
+    References and parent keys meet in one aggregation of short rows, in which hot keys collapse map-side.
+    """
+    place = {t: n for n, t in enumerate(spec.tables)}
+    uses = {(fk.child_table, fk.child_column, fk.parent_table, False) for fk in spec.foreign_keys}
+    uses |= {(fk.parent_table, fk.parent_column, fk.parent_table, True) for fk in spec.foreign_keys}
+    keys = union_all(*[tables[t].select(F.lit(place[parent]).alias("_parent"), compact_key(F.col(c).cast("string")).alias("_compact"),
+                                        F.lit(listed).alias("_listed")) for t, c, parent, listed in sorted(uses)])
+    return (keys.where("_compact IS NOT NULL").groupBy("_parent", "_compact").agg(F.max("_listed").alias("_listed"))
+            .where("NOT _listed").select("_parent", "_compact"))
+
+
 def check_foreign_keys(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT) -> DataFrame:
-    """All references checked in one anti join on (parent table, key); those that hold report zero."""
+    """All references checked together; those that hold report zero. Rows are counted only for keys found missing."""
     spark = next(iter(tables.values())).sparkSession
-    orphans = (referring_keys(tables, spec).join(referred_keys(tables, spec).distinct(), ["parent_table", "_key"], "left_anti")
-               .groupBy("child_table", "child_column").agg(F.sum("_n").alias("orphan_rows")))
+    place = {t: n for n, t in enumerate(spec.tables)}
+    missing = sized_side(missing_keys(tables, spec))
+    named = union_all(*[tables[fk.child_table].select(
+        F.lit(fk.child_table).alias("child_table"), F.lit(fk.child_column).alias("child_column"), F.lit(place[fk.parent_table]).alias("_parent"),
+        compact_key(F.col(fk.child_column).cast("string")).alias("_compact")) for fk in spec.foreign_keys])
+    orphans = named.join(missing, ["_parent", "_compact"], "left_semi").groupBy("child_table", "child_column").agg(
+        F.count(F.lit(1)).alias("orphan_rows"))
     declared = spark.createDataFrame([(fk.child_table, fk.child_column, fk.parent_table) for fk in spec.foreign_keys],
                                      "child_table string, child_column string, parent_table string")
     return declared.join(orphans, ["child_table", "child_column"], "left").select(
@@ -154,17 +181,21 @@ def column_report(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAUL
     return union_all(*parts)
 
 
-def check_report(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT) -> list[DataFrame]:
-    """The four checks as frames of (check, table_name, column_name, violations)."""
-    unique = check_unique_keys(tables, spec).select(
+def _unique_report(tables: dict[str, DataFrame], spec: VaultSpec) -> DataFrame:
+    return check_unique_keys(tables, spec).select(
         F.lit("unique").alias("check"), "table_name", F.col("key_columns").alias("column_name"),
         F.col("excess_rows").alias("violations"))
-    columns = column_report(tables, spec).select("check", "table_name", "column_name", "violations")
-    fks = check_foreign_keys(tables, spec).select(
+
+
+def _reference_report(tables: dict[str, DataFrame], spec: VaultSpec) -> DataFrame:
+    return check_foreign_keys(tables, spec).select(
         F.lit("foreign_key").alias("check"), F.col("child_table").alias("table_name"),
         F.concat("child_column", F.lit(" -> "), "parent_table").alias("column_name"),
         F.col("orphan_rows").alias("violations"))
-    return [unique, columns, fks]
+
+
+#: The four checks, each frame with (check, table_name, column_name, violations).
+CHECK_REPORTS = (_unique_report, column_report, _reference_report)
 
 
 def violations(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT) -> list[str]:
@@ -174,10 +205,7 @@ def violations(tables: dict[str, DataFrame], spec: VaultSpec = CHARACTER_VAULT)
     so collecting them is bounded by the vault's declaration, not by the
     data. The independent check jobs are submitted concurrently.
     """
-    from vaultwright.session import run_concurrently
-
-    reports = check_report(tables, spec)
-    results = run_concurrently([lambda r=r: r.where(F.col("violations") > 0).collect() for r in reports])
+    results = run_concurrently([lambda r=r: r(tables, spec).where(F.col("violations") > 0).collect() for r in CHECK_REPORTS])
     return [f"{row.check} {row.table_name}.{row.column_name}: {row.violations}" for rows in results for row in rows]
 
 
@@ -191,8 +219,6 @@ def new_row_violations(stored: dict[str, DataFrame], new: dict[str, DataFrame],
     are scanned for the keys the new rows carry (a broadcast of those keys
     when they are few), so no stored key is shuffled.
     """
-    from vaultwright.operators.relational import sized_side
-
     # Unique keys: duplicates among the new rows, and new keys already stored.
     found = [f"unique {r.table_name}.{r.key_columns}: {r.excess_rows}"
              for r in check_unique_keys(new, spec).where("excess_rows > 0").collect()]
