@@ -179,6 +179,21 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r["score"] for r in toxicity.score_toxicity(docs.limit(3), none).collect()} == {0.0}
 
 
+def test_toxicity_is_learnt_from_every_labelled_text(spark):
+    """All toxic texts are long, and several tasks learn; the thresholds count all texts."""
+    rows = [(i, sentence(i, 3600 if i % 4 == 0 else 60) + (" vile grubby" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
+    assert min(len(text) for _, text, toxic in rows if toxic) > 20_000
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs, docs.where("doc_id < 300"), language_id.fit(docs.withColumn("lang", F.lit("en"))), texts_per_task=100)
+    found = toxicity.score_toxicity(docs, model).where("doc_id >= 300").collect()
+    assert np.mean([r["predicted"] == r["toxic"] for r in found]) > 0.97 and "en" in model.thresholds
+
+
+def test_threshold_gives_the_highest_f1():
+    logits, toxic, texts = np.array([2.0, -1.0, 0.0, 1.0]), np.array([5, 0, 1, 3]), np.array([5, 90, 9, 4])
+    assert toxicity.best_threshold(logits, toxic, texts) == 0.5
+
+
 def test_scores_of_long_texts_equal_those_in_one_piece():
     model = toxicity.ConvolutionalClassifier.start(seed=5)
     model.embeddings *= 500
@@ -198,6 +213,15 @@ def test_languages_on_held_out_texts(spark):
     assert language_id.fit(docs.limit(0)).predict("text") == ("und", 0.0)
 
 
+def test_languages_are_counted_over_all_texts(spark):
+    texts = [(sentence(i, 5), "en") for i in range(2500)] + [(sentence(1, 5000), "it"), ("12", "xx"), ("", "yy"), (None, "zz"), ("no language", None)]
+    model = language_id.fit(spark.createDataFrame(texts, "text string, lang string").repartition(4), held_languages=1)
+    assert model.languages == ["en", "it", "xx"]
+    for k, name in enumerate(model.languages):
+        counts = 0.5 + sum(c for t, lang in texts if lang == name and (c := language_id.trigram_counts(t)) is not None)
+        assert np.allclose(model.weights[:, k], np.log(np.broadcast_to(counts, 1 << language_id.BUCKET_BITS) / np.sum(np.broadcast_to(counts, 1 << language_id.BUCKET_BITS))))
+
+
 def test_quality_uses_text_and_site(spark):
     poor = lambda i: "BUY!! " * 30 if i % 2 else "### $$$ word " * 20
     rows = [(i, poor(i) if i % 5 == 0 else sentence(i, 60) + ".", "bad" if i % 5 == 0 else "good", None if i % 7 else "p") for i in range(400)]

@@ -59,15 +59,19 @@ def stratified_sample(df: DataFrame, column: str, per_value: int, seed: int = 7)
     return (df.sampleBy(column, fractions, seed) if fractions else df.limit(0)), counts
 
 
+def greatest_labels(labels: DataFrame, label: str) -> DataFrame:
+    """(doc_id, label) of each id with a ``label`` of 0 or 1; an id with several has the greatest."""
+    return (labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
+            .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_value: int) -> tuple[DataFrame, dict]:
     """``docs`` (doc_id, ...) with a ``label`` of 0 or 1, for a bounded sample of the labelled ids.
 
     The ids are drawn first, so they are few enough to broadcast and no text is shuffled. An id
     with several labels has the greatest.
     """
-    known = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
-             .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
-    sample, counts = stratified_sample(known, "label", per_value)
+    sample, counts = stratified_sample(greatest_labels(labels, label), "label", per_value)
     return docs.join(F.broadcast(sample), "doc_id"), counts
 
 

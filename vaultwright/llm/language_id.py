@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -10,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultwright.llm.frames import carried, inner_name, restored, small_batches, stratified_sample
+from vaultwright.llm.frames import carried, inner_name, restored, small_batches
 
 UNDETERMINED = "und"
 BUCKET_BITS = 13
@@ -62,21 +63,35 @@ class LanguageModel:
         return self.languages[best], float(odds[best] / odds.sum())
 
 
-def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", rows_per_language: int = 2000,
-        max_chars: int = 20_000, smoothing: float = 0.5) -> LanguageModel:
-    """Learn from a bounded sample: about ``rows_per_language`` texts of each language, of up to ``max_chars``.
+def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", smoothing: float = 0.5, held_languages: int = 256) -> LanguageModel:
+    """Learn from every whole text with a language. Without such rows, every prediction is ``und``.
 
-    Rows with a null text or language are left out. Without rows, every prediction is ``und``.
+    Each task counts its texts' trigrams by language; only the summed counts reach the driver.
     """
-    pairs = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
-        F.length("text").between(1, max_chars))
-    rows = stratified_sample(pairs, "lang", rows_per_language)[0].toPandas()
-    languages = sorted(rows["lang"].unique())
+    small_batches(labelled.sparkSession)
+    pairs = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text <> '' AND lang IS NOT NULL")
+
+    def listed(held: dict[str, np.ndarray]) -> Iterator[pd.DataFrame]:
+        for name, counts in held.items():
+            buckets = np.flatnonzero(counts) if counts.any() else np.zeros(1, "int64")  # texts without letters still name a language
+            yield pd.DataFrame({"lang": name, "bucket": buckets, "n": counts[buckets]})
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = {}
+        for rows in batches:
+            for t, name in zip(rows["text"], rows["lang"], strict=True):
+                if name not in held and len(held) == held_languages:
+                    yield from listed(held)
+                    held = {}
+                counts, found = held.setdefault(name, np.zeros(1 << BUCKET_BITS, "int64")), trigram_counts(t)
+                if found is not None:
+                    counts += found
+        yield from listed(held)
+
+    sums = pairs.mapInPandas(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    languages = sorted(sums["lang"].unique())
     counts = np.full((1 << BUCKET_BITS, len(languages)), smoothing)
-    for k, name in enumerate(languages):
-        for t in rows.loc[rows["lang"] == name, "text"]:
-            found = trigram_counts(t)
-            counts[:, k] += 0 if found is None else found
+    counts[sums["bucket"], np.searchsorted(languages, sums["lang"]) if languages else []] += sums["n"]
     weights = np.log(counts / counts.sum(axis=0))
     return LanguageModel(languages, np.zeros(len(languages)), weights)
 
