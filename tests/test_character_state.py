@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import EDGE_ROWS, edge_staging, replace
-from vaultwright.functions.keys import character_hash_key
-from vaultwright.operators.character_state import current_characters
+from vaultwright.functions.keys import character_hash_key, compact_key, key_text
+from vaultwright.operators.character_state import current_characters, states_from_history
 from vaultwright.plans import vault_load
 from vaultwright.plans.ingest import EmptyExtractError
 from vaultwright.plans.state_load import STATE_TABLE, load_states
@@ -76,3 +76,18 @@ def test_an_id_with_several_rows_has_one_state(spark):
     empty = vault_load.stored_tables(wh.vault)
     for month, expected in ((MONTHS[0], {1: "new"}), (MONTHS[1], {})):
         assert changes_by_id(spark, load_states(edge_staging(spark, rows), empty, wh.vault, month)) == expected
+
+
+def test_history_is_shuffled_once(spark):
+    plan = states_from_history(vault_load.empty_tables(spark) | {
+        t: spark.range(9).selectExpr("md5(string(id)) character_hash_key", "timestamp_ntz'2024-01-01' load_timestamp", "'made up' record_source",
+                                     "md5('x') hashdiff", "md5('y') location_hash_key", "md5('z') species_hash_key")
+        for t in ("satellite_character_details", "link_character_origin", "link_character_current_location", "link_character_species")})
+    assert plan._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert plan.where("hashdiff = md5('x') AND current_location_hash_key = md5('y') AND species_hash_key = md5('z')").count() == 9
+
+
+def test_compact_keys_can_be_read_back(spark):
+    keys = [None, "", "no hash", "not a hash key: x", "0123456789abcdef" * 2, "0123456789ABCDEF" * 2]
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    assert [r[0] for r in df.select(key_text(compact_key("k"))).collect()] == keys

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
 SEPARATOR = "|"
+#: Stands before the text of a compact key that is no hash.
+NO_HASH = "not a hash key: "
 
 
 def _col(c) -> Column:
@@ -43,7 +45,14 @@ def compact_key(key) -> Column:
     Equal exactly when the texts are: any text that is no hash key is kept whole, with a mark before it.
     """
     key = _col(key)
-    return F.when(key.rlike(r"^[0-9a-f]{32}\z"), F.unhex(key)).otherwise(F.concat(F.lit("not a hash key: "), key).cast("binary"))
+    return F.when(key.rlike(r"^[0-9a-f]{32}\z"), F.unhex(key)).otherwise(F.concat(F.lit(NO_HASH), key).cast("binary"))
+
+
+def key_text(compact) -> Column:
+    """The key that ``compact_key`` made ``compact`` of."""
+    compact, mark = _col(compact), F.lit(NO_HASH).cast("binary")
+    text = F.substring(compact, len(NO_HASH) + 1, 2**31 - 1).cast("string")
+    return F.when(F.startswith(compact, mark), text).otherwise(F.lower(F.hex(compact)))
 
 
 def character_hash_key(id_col) -> Column:
