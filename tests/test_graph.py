@@ -4,6 +4,7 @@ import random
 
 
 from tests.fixtures import edge_staging
+from vaultwright.operators import graph
 from vaultwright.operators.graph import chain_hops, connected_components, location_migration_components
 
 
@@ -66,3 +67,15 @@ def test_location_components_on_edge_rows(spark):
             for r in location_migration_components(edge_staging(spark)).collect()}
     assert rows["terra"] == ("luna", 3) and rows["unknown"] == ("luna", 3) and rows["luna"] == ("luna", 3)
     assert rows["mars"] == ("mars", 1)
+
+
+def test_stars_need_no_round(spark, monkeypatch):
+    """Pairs and stars, the usual links of near copies, are stored once and not joined with themselves."""
+    cuts, cut = [], graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df: cuts.append(1) or cut(df))
+    edges = spark.createDataFrame([(2, 1), (3, 1), (4, 5), (7, 6)], "a int, b int")
+    nodes = spark.range(1, 9).selectExpr("int(id) node")
+    assert dict(connected_components(nodes, edges).collect()) == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 6, 8: 8}
+    assert len(cuts) == 1
+    chain = spark.createDataFrame([(n, n + 1) for n in range(1, 8)], "a int, b int")
+    assert dict(connected_components(nodes, chain).collect()) == dict.fromkeys(range(1, 9), 1)

@@ -49,13 +49,21 @@ def chain_hops(successor: DataFrame, starts: DataFrame, max_length: int) -> Data
     return reached.groupBy("node").agg(F.min("pos").alias("hop"))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node that points to another (a to b) points to one only, and none points to it."""
+    ends = edges.select(F.inline(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")),
+                                         F.struct(F.col("b").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("into")))))
+    ends = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    return ends.where("out > 0 AND out + into > 1").count() == 0
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) with the component's least node, by alternating large/small star.
 
     ``edges``: (a, b) undirected. Follows the large-star / small-star scheme of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014),
-    iterated until the edge set stops changing; it then forms one star per
-    component centred on its least node.
+    iterated until the edges form one star per component, centred on its least
+    node. Edges that do so from the start need no round.
     """
     def both_ways(e: DataFrame) -> DataFrame:
         return e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
@@ -75,17 +83,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         return to_centre.unionByName(m.select(F.col("u").alias("a"), F.col("m").alias("b"))).distinct()
 
     e = _cut(edges.select("a", "b").where(F.col("a") != F.col("b"))
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    while True:
-        nxt = _cut(small_star(large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
-            break
-    # After convergence every edge points from a node to its component's centre.
-    centre = both_ways(e).groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("component"))
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while not _are_stars(e):
+        e = _cut(small_star(large_star(e)))
+    centre = e.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return (nodes.select("node").distinct()
-            .join(centre.withColumnRenamed("u", "node"), "node", "left")
+            .join(centre, "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))
 
 
