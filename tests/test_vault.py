@@ -126,6 +126,19 @@ def test_three_load_history(spark):
     assert sum(res.rows_added.values()) == 0
 
 
+def test_new_rows_are_written_once(spark, monkeypatch):
+    wh = fresh(spark)
+
+    def rewritten(*_):
+        raise AssertionError("written rows are written again")
+
+    monkeypatch.setattr(type(wh.vault), "append", rewritten)
+    for n, rows in enumerate([EDGE_ROWS, replace(EDGE_ROWS, 2, status="Alive")]):
+        res = vault_load.incremental_load(edge_staging(spark, rows), wh, T0 + dt.timedelta(days=n), SOURCE)
+    assert res.rows_added == dict.fromkeys(schemas.VAULT_TABLES, 0) | {"satellite_character_details": 1}
+    assert wh.vault.read("satellite_character_details").count() == 8
+
+
 def test_resume_after_stop_equals_one_load(spark):
     wh_a, wh_b = fresh(spark), fresh(spark)
     stg = edge_staging(spark)

@@ -3,12 +3,12 @@
 Order of work, so that a failure never leaves half-checked rows behind:
 
 1. compute all eight deltas against the stored tables and write them to a
-   run folder under the shared checkpoint root (this fixes their rows: an
-   anti-join delta evaluated again after its own append would come back
-   empty, and a lost executor must not change what is appended);
+   folder of the run beside them (this fixes their rows: an anti-join delta
+   evaluated again after its own append would come back empty, and a lost
+   executor must not change what is appended);
 2. run the integrity checks on stored plus new rows;
-3. append hubs first, then satellites and links; a full reload moves the
-   written tables into place instead.
+3. append hubs first, then satellites and links, by moving the written files
+   into the tables; a full reload moves them into the tables' place.
 
 Appends are idempotent per table (each delta excludes what is stored), so a
 load that stopped part way is resumed by running it again.
@@ -26,7 +26,7 @@ from vaultwright import schemas
 from vaultwright.operators.checks import IntegrityError, new_row_violations, violations
 from vaultwright.operators.vault import CHECKED_DELTA_BUILDERS
 from vaultwright.operators.vault_reads import vault_row_counts
-from vaultwright.session import run_concurrently, work_dir
+from vaultwright.session import run_concurrently
 from vaultwright.sources.tables import TableStore, Warehouse, no_rows
 
 DEFAULT_RECORD_SOURCE = "character_api"
@@ -72,8 +72,8 @@ CHECK_SCOPES = ("stored_and_new", "new_only")
 
 
 def prepare_load(stg: DataFrame, stored: dict[str, DataFrame] | None, load_ts, record_source: str,
-                 check_scope: str = "stored_and_new", folder: str | None = None) -> dict[str, DataFrame]:
-    """Deltas written under ``folder`` (by default a run folder), after the integrity checks. Raises IntegrityError.
+                 folder: str, check_scope: str = "stored_and_new") -> dict[str, DataFrame]:
+    """Deltas written under ``folder``, after the integrity checks. Raises IntegrityError.
 
     ``check_scope`` 'stored_and_new' checks the stored rows plus the new ones;
     'new_only' checks only what the new rows would break, which is the same
@@ -86,8 +86,7 @@ def prepare_load(stg: DataFrame, stored: dict[str, DataFrame] | None, load_ts, r
     spark = stg.sparkSession
     # Each delta reads only the staging columns it needs from the columnar
     # source; caching staging would copy far more than the loads read.
-    deltas = materialize_deltas(spark, compute_deltas(stg, stored, load_ts, record_source),
-                                folder or work_dir(spark, "vault-deltas"))
+    deltas = materialize_deltas(spark, compute_deltas(stg, stored, load_ts, record_source), folder)
     if stored is None:
         problems = violations(deltas)
     elif check_scope == "new_only":
@@ -107,12 +106,12 @@ def table_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
 HUB_TABLES = ("hub_character", "hub_location", "hub_species")
 
 
-def append_in_order(warehouse: Warehouse, deltas: dict[str, DataFrame]) -> None:
-    """Append to hubs first, then to satellites and links; tables within a tier in parallel."""
-    hubs = [t for t in HUB_TABLES if t in deltas]
-    rest = [t for t in schemas.VAULT_TABLES if t in deltas and t not in HUB_TABLES]
+def append_in_order(warehouse: Warehouse, folders: dict[str, str]) -> None:
+    """Append the rows written in ``folders`` to hubs first, then to satellites and links; tables within a tier in parallel."""
+    hubs = [t for t in HUB_TABLES if t in folders]
+    rest = [t for t in schemas.VAULT_TABLES if t in folders and t not in HUB_TABLES]
     for tier in (hubs, rest):
-        run_concurrently([lambda t=t: warehouse.vault.append(deltas[t], t) for t in tier])
+        run_concurrently([lambda t=t: warehouse.vault.append_written(folders[t], t) for t in tier])
 
 
 def incremental_load(stg: DataFrame, warehouse: Warehouse, load_ts=None,
@@ -120,9 +119,9 @@ def incremental_load(stg: DataFrame, warehouse: Warehouse, load_ts=None,
     """Append new hub keys, satellite versions and links; stored rows never change."""
     load_ts = load_ts or current_load_ts()
     stored = stored_tables(warehouse.vault)
-    deltas = prepare_load(stg, stored, load_ts, record_source, check_scope=check_scope)
-    added = table_counts(deltas)
-    append_in_order(warehouse, {t: d for t, d in deltas.items() if added[t] or not warehouse.vault.exists(t)})
+    fresh = TableStore(stg.sparkSession, f"{warehouse.vault.root}/_fresh/load-{uuid.uuid4().hex[:12]}")
+    added = table_counts(prepare_load(stg, stored, load_ts, record_source, fresh.root, check_scope))
+    append_in_order(warehouse, {t: fresh.path(t) for t in schemas.VAULT_TABLES if added[t] or not warehouse.vault.exists(t)})
     counts = table_counts(stored_tables(warehouse.vault))
     return LoadResult(added, counts)
 
@@ -148,7 +147,7 @@ def full_reload(stg: DataFrame, warehouse: Warehouse, load_ts=None,
     """
     load_ts = load_ts or current_load_ts()
     fresh = TableStore(stg.sparkSession, f"{warehouse.vault.root}/_fresh/reload-{uuid.uuid4().hex[:12]}")
-    prepare_load(stg, None, load_ts, record_source, folder=fresh.root)
+    prepare_load(stg, None, load_ts, record_source, fresh.root)
     warehouse.create_namespaces()
     warehouse.vault.replace_by({t: fresh.path(t) for t in schemas.VAULT_TABLES})
     counts = table_counts(stored_tables(warehouse.vault))
