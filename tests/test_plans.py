@@ -8,6 +8,7 @@ from tests.fixtures import EDGE_ROWS, page_body, record_json
 from vaultwright import schemas
 from vaultwright.plans import ingest, marts_refresh, refresh, vault_load
 from vaultwright.session import work_dir
+from vaultwright.sources import landed_pages
 from vaultwright.sources.tables import Warehouse
 
 FEED = "https://example.test/chars?shard=3"
@@ -36,6 +37,20 @@ def test_ingest_quarantines_and_refuses_empty(spark):
     assert wh.staging.read(ingest.STAGING_TABLE).count() == 8  # left unchanged
 
 
+def test_ingest_decodes_each_body_once_per_pass_and_keeps_none(spark, monkeypatch):
+    wh = Warehouse.at(spark, work_dir(spark, "t-passes"))
+    landed = pages(spark, [[record_json(r) for r in EDGE_ROWS]], bad_last=True)
+
+    def kept(*_):
+        raise AssertionError("decoded pages are kept")
+
+    monkeypatch.setattr(type(landed), "persist", kept)
+    assert ingest.ingest_pages_to_staging(landed, wh).count() == 8
+    parsed = landed_pages.parse_with_choice(landed)
+    for rows in (landed_pages.quarantine_rows(parsed), landed_pages.pages_to_staging(landed)):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
 def test_refresh_marts_stores_typed_tables(spark):
     wh = Warehouse.at(spark, work_dir(spark, "t-marts"))
     stg = ingest.ingest_pages_to_staging(pages(spark, [[record_json(r) for r in EDGE_ROWS]]), wh)
